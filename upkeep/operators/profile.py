@@ -24,20 +24,21 @@ def total_uptime(intervals: DataFrame) -> DataFrame:
     return intervals.groupBy("machine_id").agg(F.sum(duration).alias("total_uptime_s"))
 
 
-def machine_profile(up_lines: DataFrame, key: str = "machine") -> DataFrame:
+def machine_profile(up_lines: DataFrame, key="machine") -> DataFrame:
     """Availability profile per machine before thresholds.
 
     Input: key, start_s, end_s, with both times null for an unreadable interval
     (the machine still gets a row).  Durations are trunc(end - start) in
     double; an active day is a distinct trunc(start / 86400).
     """
+    keys = [key] if isinstance(key, str) else list(key)
     s, e = F.col("start_s"), F.col("end_s")
-    per_day = up_lines.groupBy(key, (s / 86400).cast("long").alias("day")).agg(
+    per_day = up_lines.groupBy(*keys, (s / 86400).cast("long").alias("day")).agg(
         F.sum((e - s).cast("long")).alias("total"),
         F.min(s.cast("long")).alias("first"),
         F.max(e.cast("long")).alias("last"),
     )
-    prof = per_day.groupBy(key).agg(
+    prof = per_day.groupBy(*keys).agg(
         F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total_uptime_s"),
         F.count("day").alias("active_days"),
         F.min("first").alias("first_start_s"),

@@ -207,6 +207,29 @@ def malformed_trace_lines(lines: DataFrame) -> DataFrame:
     return df.where(F.col("reason").isNotNull())
 
 
+def quarantine_lines(lines: DataFrame) -> DataFrame:
+    """Lines that :func:`trace_ingest` cannot type fully, with their malformed reason.
+
+    These are the non-blank, non-comment lines that yield no event row (fewer
+    than five fields) or a row with an unreadable start or end.
+    """
+    df = with_fields(lines, fields_trimmed(F.col("value")))
+    t = F.col("t")
+    incomplete = (
+        (n_fields(t) < 5)
+        | decimal_time(field(t, 3)).isNull()
+        | decimal_time(field(t, 4)).isNull()
+    )
+    df = df.where(~is_blank_or_comment(F.col("value")) & incomplete)
+    return df.select(
+        "source_table",
+        "trace_file",
+        "line_no",
+        line_reason(F.col("value"), t).alias("reason"),
+        "value",
+    )
+
+
 def line_kind(value: Column, t: Column) -> Column:
     """blank, comment, short, up, down or other, the first that applies."""
     trimmed = strip_ws(value)

@@ -113,17 +113,18 @@ def write_text_lines(df: DataFrame, path: str, n: int, key: str, line: str) -> N
         raise
 
 
-def export_trace_files(lines: DataFrame, path: str) -> None:
+def export_trace_files(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write trace lines as text files, one per (source_table, trace_file), in line order.
 
     Layout: ``path/source_table=<table>/trace_file=<escaped name>/part-*.txt``;
     Spark's partition discovery gives both columns back when the folder is read.
+    ``mode="append"`` delivers more files into an existing folder.
     """
     (
         lines.repartition("source_table", "trace_file")
         .sortWithinPartitions("source_table", "trace_file", "line_no")
         .select("source_table", "trace_file", "value")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy("source_table", "trace_file")
         .text(path)
     )

@@ -1,0 +1,42 @@
+"""Upsert-by-key result tables for streaming aggregations.
+
+Parquet has no MERGE, so a stream's updated rows are kept as a changelog:
+each micro-batch writes its rows into the partition ``_batch=<id>`` with
+dynamic partition overwrite.  A batch replayed after a failure rewrites the
+same partition, so the table is exactly-once; readers keep each key's row from
+the highest batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COL = "_batch"
+
+
+def changelog_writer(target: str):
+    """A ``foreachBatch`` function appending one batch's updated rows to ``target``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COL)
+            .parquet(target)
+        )
+
+    return write
+
+
+def latest_rows(spark: SparkSession, target: str, keys: list[str], schema=None) -> DataFrame:
+    """The current table: for each key, its row from the latest batch."""
+    reader = spark.read
+    df = reader.parquet(target)
+    cols = [c for c in df.columns if c != BATCH_COL]
+    values = [c for c in cols if c not in keys]
+    latest = df.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
+    )
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*cols)
