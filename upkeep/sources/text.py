@@ -55,8 +55,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path`` with their file path and line number."""
     files = (
         spark.read.schema(WHOLE_FILE_SCHEMA)
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("trace_file"), "value")
     )
     return split_numbered(files)
@@ -78,7 +77,7 @@ def numbered_exported_lines(files: DataFrame) -> DataFrame:
 
 def read_exported_trace(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by :func:`export_trace_files` back as numbered lines."""
-    files = spark.read.schema(EXPORTED_SCHEMA).option("wholetext", "true").text(path)
+    files = spark.read.schema(EXPORTED_SCHEMA).text(path, wholetext=True)
     return numbered_exported_lines(files)
 
 
@@ -120,11 +119,23 @@ def export_trace_files(lines: DataFrame, path: str, mode: str = "errorifexists")
     Spark's partition discovery gives both columns back when the folder is read.
     ``mode="append"`` delivers more files into an existing folder.
     """
-    (
-        lines.repartition("source_table", "trace_file")
-        .sortWithinPartitions("source_table", "trace_file", "line_no")
-        .select("source_table", "trace_file", "value")
-        .write.mode(mode)
-        .partitionBy("source_table", "trace_file")
-        .text(path)
-    )
+    spark = lines.sparkSession
+    key = "spark.sql.optimizer.plannedWrite.enabled"
+    previous = spark.conf.get(key, None)
+    # A planned write would add its own sort on the partition columns, which
+    # supersedes the line order; the writer then checks the existing order.
+    spark.conf.set(key, "false")
+    try:
+        (
+            lines.repartition("source_table", "trace_file")
+            .sortWithinPartitions("source_table", "trace_file", "line_no")
+            .select("source_table", "trace_file", "value")
+            .write.mode(mode)
+            .partitionBy("source_table", "trace_file")
+            .text(path)
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -10,8 +10,9 @@ run started again with the same paths resumes without loss or duplication.
   machine).
 * :func:`windowed_uptime_stream` and :func:`flapping_alert_stream` aggregate
   typed events per machine and hourly window.  A row counts only when it was
-  logged at most one day after its window ended; the watermark, on the window's
-  deadline, lets Spark drop a window's state once no countable row can come.
+  logged at most one day after its window ended, a rule that reads only the
+  row; an optional watermark on the window's deadline bounds the state when
+  rows arrive roughly in logging order.
 * :func:`node_state_stream` upserts each machine's latest event.
 * :func:`incremental_trace_ingest` turns delivered trace files into the typed
   event table with Spark's exactly-once file sink.
@@ -30,7 +31,9 @@ from .sinks import changelog_writer, latest_rows
 
 WINDOW_S = 3600
 ALLOWED_LATENESS_S = 86400
-WATERMARK_DELAY = "26 hours"
+# A watermark delay that loses no countable row when rows arrive in logged_at
+# order: a window's deadline is at most 25 hours after any earlier row's.
+IN_ORDER_WATERMARK_DELAY = "26 hours"
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -74,22 +77,34 @@ def availability_stream(
     return latest_rows(lines.sparkSession, target, ["machine"])
 
 
-def _windowed(events: DataFrame) -> DataFrame:
-    """Events with their hourly window, the window's deadline and the lateness rule applied."""
+def _windowed(events: DataFrame, watermark_delay: str | None) -> DataFrame:
+    """Events with their hourly window and deadline, the lateness rule applied, copies dropped.
+
+    The rule (logged_at <= window end + 1 day) reads only the row, so the
+    result does not depend on arrival order.  Without ``watermark_delay`` the
+    stream keeps every event id and window in its state and is exact for any
+    arrival order.  With a delay (for collectors delivering roughly in
+    logged_at order) Spark drops the state of a window once the watermark on
+    its deadline passes, and rows arriving later than the delay are dropped.
+    """
     w = F.floor(F.col("start_s") / WINDOW_S) * WINDOW_S
     deadline = w + WINDOW_S + ALLOWED_LATENESS_S
     df = events.withColumn("_w", w).withColumn("deadline", seconds_to_timestamp(deadline))
     df = df.where(F.col("logged_at") <= F.col("deadline"))
-    df = df.withWatermark("deadline", WATERMARK_DELAY)
+    if watermark_delay is None:
+        return df.dropDuplicates(["event_id"])
+    df = df.withWatermark("deadline", watermark_delay)
     return df.dropDuplicatesWithinWatermark(["event_id"])
 
 
-def windowed_uptime_stream(events: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def windowed_uptime_stream(
+    events: DataFrame, target: str, checkpoint: str, watermark_delay: str | None = None
+) -> DataFrame:
     """Hourly uptime per machine from a stream of typed events."""
     up = events.where(
         (F.col("event_type") == 1) & F.col("end_s").isNotNull() & (F.col("end_s") >= F.col("start_s"))
     )
-    df = _windowed(up)
+    df = _windowed(up, watermark_delay)
     agg = df.groupBy("node_id", "_w", "deadline").agg(
         F.count(F.lit(1)).alias("intervals"), F.sum(F.col("end_s") - F.col("start_s")).alias("uptime_s")
     )
@@ -100,10 +115,16 @@ def windowed_uptime_stream(events: DataFrame, target: str, checkpoint: str) -> D
     return latest_rows(events.sparkSession, target, ["node_id", "window_start"])
 
 
-def flapping_alert_stream(events: DataFrame, target: str, checkpoint: str, threshold: int = 5) -> DataFrame:
+def flapping_alert_stream(
+    events: DataFrame,
+    target: str,
+    checkpoint: str,
+    threshold: int = 5,
+    watermark_delay: str | None = None,
+) -> DataFrame:
     """Machines with at least ``threshold`` counted down events in one clock hour."""
     down = events.where(F.col("event_type") == 0)
-    df = _windowed(down)
+    df = _windowed(down, watermark_delay)
     agg = df.groupBy("node_id", "_w", "deadline").agg(F.count(F.lit(1)).alias("down_events"))
     out = agg.select(
         "node_id", seconds_to_timestamp(F.col("_w")).alias("window_start"), "down_events"
@@ -147,9 +168,8 @@ def incremental_trace_ingest(
     """
     files = (
         spark.readStream.schema(EXPORTED_SCHEMA)
-        .option("wholetext", "true")
         .option("maxFilesPerTrigger", max_files_per_batch)
-        .text(landing)
+        .text(landing, wholetext=True)
     )
     lines = numbered_exported_lines(files)
     rows = trace_ingest(lines)
