@@ -76,16 +76,14 @@ def frequent_flappers_approx(
 
     Summed partition summaries undercount any machine by at most N/(k+1); with
     k = 2000 that is below 0.0005 N, so reporting estimates of at least
-    (min_share - 1/(k+1)) N keeps every machine at ``min_share`` and none below
-    ``min_share - 2/(k+1)``.
+    (min_share - 1/(k+1)) N keeps every machine at ``min_share``, and no machine
+    whose true share is below ``min_share - 1/(k+1)`` can reach that estimate.
     """
     down = event_dedup(events).where(F.col("event_type") == 0).select("node_id")
-    total = down.agg(F.count(F.lit(1)).alias("n"))
+    n = down.count()
     summaries = down.mapInPandas(lambda it: misra_gries(it, k), MG_SCHEMA)
     est = summaries.groupBy("node_id").agg(F.sum("count").alias("down_events_estimate"))
-    cut = F.col("n") * (F.lit(min_share) - F.lit(1.0 / (k + 1)))
-    return (
-        est.crossJoin(F.broadcast(total))
-        .where(F.col("down_events_estimate") >= cut)
-        .select("node_id", F.col("down_events_estimate").cast("long"))
+    cut = n * (min_share - 1.0 / (k + 1))
+    return est.where(F.col("down_events_estimate") >= cut).select(
+        "node_id", F.col("down_events_estimate").cast("long")
     )
