@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm import lattice_lm, minhash_forest, piece_codec
+from upkeep.llm import lattice_lm, minhash_forest, piece_codec, toxicity
 from upkeep.sources.tables import read_table
 
 
@@ -37,3 +37,11 @@ def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document; a seventh of them is held out of the counts."""
     return lattice_lm.document_likelihood(read_table(spark, tables_dir, "documents"), fold(7) == 2, piece_model())
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out of the labels to learn from."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(fold(3) != 1)
+    scored = toxicity.toxicity(docs, labels)
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
