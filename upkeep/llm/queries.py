@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm import lattice_lm, minhash_forest, piece_codec, toxicity
+from upkeep.llm import language_id, lattice_lm, minhash_forest, piece_codec, toxicity
 from upkeep.sources.tables import read_table
 
 
@@ -45,3 +45,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(fold(3) != 1)
     scored = toxicity.toxicity(docs, labels)
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest language of every document; a fifth of the documents is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language_id.identify_language(docs, docs.where(fold(5) != 0))
+    return found.select(
+        "doc_id", (fold(5) == 0).alias("held_out"), F.col("nearest_lang").alias("lang_pred"), F.col("similarity").alias("score"), "accepted"
+    )

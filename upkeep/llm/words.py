@@ -23,6 +23,7 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z hash as a-z
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+ASCII_NON_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -81,12 +82,12 @@ def slices(offsets: np.ndarray, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[
         a = b
 
 
-def words(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """The words of every text, slice by slice."""
+def words(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES, between: np.ndarray = _IS_SPACE) -> Iterator[Words]:
+    """The words of every text, slice by slice; ``between`` marks the bytes that separate words."""
     data, offsets = utf8(texts)
     for a, b in slices(offsets, max_bytes):
         part, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-        solid = ~_IS_SPACE[part]
+        solid = ~between[part]
         padded = np.zeros(len(part) + 2, bool)
         padded[1:-1] = solid
         opens, closes = solid & ~padded[:-2], solid & ~padded[2:]
