@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm import language_id, lattice_lm, minhash_forest, piece_codec, toxicity
+from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, piece_codec, toxicity
 from upkeep.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (fold(5) == 0).alias("held_out"), F.col("nearest_lang").alias("lang_pred"), F.col("similarity").alias("score"), "accepted"
     )
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without later copies of repeated line runs."""
+    return line_runs.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
