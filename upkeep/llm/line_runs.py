@@ -68,6 +68,7 @@ def repeated_runs(docs: DataFrame, scratch: Scratch, min_words: int = MIN_WORDS)
     )
     full = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.filter(lines, lambda x: x["w"] > 0).alias("l"))
     full = full.select("doc_id", F.col("l.at").alias("at"), F.col("l.id").alias("ids"), F.col("l.w").alias("sizes"))
+    full = scratch.save(full, "lines")
     forward = _prefix_classes(full, "ids", "sizes", min_words)
     forward = forward.select("doc_id", "at", F.lit(1).alias("way"), F.explode_outer("found").alias("f")).where("f.h IS NOT NULL")
     forward = forward.select("doc_id", "way", "f.h", _at("at", F.col("f.start")).alias("a"), _at("at", F.col("f.start") + F.col("f.n") - 1).alias("b"))

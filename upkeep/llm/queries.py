@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, piece_codec, toxicity
+from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, piece_codec, toxicity, winnowing
 from upkeep.sources.tables import read_table
 
 
@@ -59,3 +59,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without later copies of repeated line runs."""
     return line_runs.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it, with their likeness."""
+    return winnowing.edited_fingerprints(read_table(spark, tables_dir, "documents"))
