@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, piece_codec, toxicity, winnowing
+from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, mixing, piece_codec, toxicity, url_filter, winnowing
 from upkeep.sources.tables import read_table
 
 
@@ -64,3 +64,26 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy of it, with their likeness."""
     return winnowing.edited_fingerprints(read_table(spark, tables_dir, "documents"))
+
+
+#: Margins of the documents and the power that tempers each one's present shares.
+MIX_POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.7}
+
+
+def mixing_margins() -> dict[str, Column]:
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.surface_topic()}
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling probability of every document under tempered source, language and topic shares."""
+    mixed = mixing.mix(read_table(spark, tables_dir, "documents"), mixing_margins(), MIX_POWERS)
+    return mixed.select("doc_id", "source", "lang", "mix_tokens", "mix_probability", "mix_sampled")
+
+
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+BLOCKED_HOST_NAMES = r"(^|[.-])(adult|ads|bets|casino|gambling|pills|porn|spam|xxx)([.-]|$)"
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by url rules and host trust."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), url_filter.rule_table(spark, URL_RULES), BLOCKED_HOST_NAMES)
