@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, mixing, piece_codec, toxicity, url_filter, winnowing
+from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, mixing, piece_codec, projection_links, toxicity, url_filter, winnowing
 from upkeep.sources.tables import read_table
 
 
@@ -87,3 +87,8 @@ BLOCKED_HOST_NAMES = r"(^|[.-])(adult|ads|bets|casino|gambling|pills|porn|spam|x
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by url rules and host trust."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), url_filter.rule_table(spark, URL_RULES), BLOCKED_HOST_NAMES)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return projection_links.near_vectors(read_table(spark, tables_dir, "embeddings"))
