@@ -28,6 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without later copies of repeated line runs; those of which no word is left go."""
     cleaned = line_runs.drop_repeated_lines(docs)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
