@@ -115,8 +115,9 @@ def _agreement(sketch: np.ndarray, other: np.ndarray) -> np.ndarray:
     return HASHES - _BITS[sketch ^ other].sum(axis=1)
 
 
-def _close(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+def _close(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> pa.RecordBatch:
+    columns = [np.minimum(a, b), np.maximum(a, b), agree.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "agree"])
 
 
 def agreement_bounds(similarity: float) -> tuple[float, float]:
@@ -141,9 +142,10 @@ def _neighbours(trees: np.ndarray, sketches: np.ndarray, ids: np.ndarray, new_fr
         later = np.flatnonzero(~done[k:]) + k
         later = later[trees[later] == trees[later - k]]
         agree = _agreement(sketches[later], sketches[later - k])
-        hit = later[agree >= bounds[0]]
+        near = agree >= bounds[0]
+        hit = later[near]
         if len(hit):
-            yield _close(ids[hit - k], ids[hit])
+            yield _close(ids[hit - k], ids[hit], agree[near])
         done[later[agree >= bounds[1]]] = True
 
 
@@ -157,12 +159,12 @@ def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Ite
         sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(n, HASHES // 8)
         return [np.asarray(batch.column(0)), sketches, np.asarray(batch.column(3))]
 
-    def rows(a, b, edge=None):
+    def rows(a, b, agree, edge=None):
         n = len(a)
         none = pa.nulls(n, pa.int64())
         trees, places, sketches = edge or (pa.nulls(n, pa.int32()), none, pa.nulls(n, pa.binary()))
         return pa.RecordBatch.from_arrays(
-            [a, b, trees, pa.array(np.full(n, part, np.int64)), places, sketches], ["a", "b", "tree", "part", "place", "sketch"]
+            [a, b, agree, trees, pa.array(np.full(n, part, np.int64)), places, sketches], ["a", "b", "agree", "tree", "part", "place", "sketch"]
         )
 
     for batch in batches:
@@ -173,7 +175,7 @@ def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Ite
             head.append((seen, [x[: WINDOW - seen] for x in now]))
         joined = now if tail is None else [np.concatenate([x, y]) for x, y in zip(tail, now)]
         for pairs in _neighbours(*joined, len(joined[0]) - batch.num_rows, bounds):
-            yield rows(pairs.column(0), pairs.column(1))
+            yield rows(*pairs.columns)
         tail = [x[-WINDOW:] for x in joined]
         seen += batch.num_rows
     if tail is not None:
@@ -185,7 +187,7 @@ def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Ite
         at = sorted(places)
         ids = pa.array([places[i][2] for i in at], pa.int64())
         edge = (pa.array([places[i][0] for i in at], pa.int32()), pa.array(at, pa.int64()), pa.array([places[i][1] for i in at], pa.binary()))
-        yield rows(ids, pa.nulls(len(at), pa.int64()), edge)
+        yield rows(ids, pa.nulls(len(at), pa.int64()), pa.nulls(len(at), pa.int32()), edge)
 
 
 def _partition_id() -> int:
@@ -224,6 +226,13 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The candidates whose full shingle sets are similar enough."""
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    return both.select("a", "b", "x", "y").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by shingle sets with a Jaccard similarity of ``percent`` hundredths or more.
 
@@ -250,23 +259,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .repartitionByRange("tree", "key", "doc_id")
         .sortWithinPartitions("tree", "key", "doc_id")
     )
-    found = ordered.mapInArrow(partial(_scan, bounds=bounds), "a long, b long, tree int, part long, place long, sketch binary")
+    found = ordered.mapInArrow(partial(_scan, bounds=bounds), "a long, b long, agree int, tree int, part long, place long, sketch binary")
     found = scratch.save(found, "neighbours")
-    borders = found.where("place IS NOT NULL").coalesce(1).mapInArrow(partial(_border, bounds=bounds), "a long, b long")
-    pairs = found.where("place IS NULL").select("a", "b").union(borders).where("a != b").distinct()
+    borders = found.where("place IS NOT NULL").coalesce(1).mapInArrow(partial(_border, bounds=bounds), "a long, b long, agree int")
+    pairs = found.where("place IS NULL").select("a", "b", "agree").union(borders).where("a != b")
+    pairs = pairs.groupBy("a", "b").agg(F.max("agree").alias("agree"))
     pairs = scratch.save(pairs, "candidates")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(partial(_sets, size=shingle_words), "doc_id long, shingles binary")
     sets = sets.groupBy("doc_id", F.xxhash64("shingles")).agg(F.first("shingles").alias("shingles"))
     sets = scratch.save(sets, "sets")
-    links = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .select("a", "b", "x", "y")
-        .mapInArrow(partial(_confirm, percent=percent), "a long, b long")
-    )
-    groups = connected_components(links, scratch)
+
+    # In a large group nearly every candidate holds, but its members need few links to hang together.
+    # So each document's best candidates come first, and of the others only those that would join two groups.
+    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
+    best = best.union(pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a")).select("a", "b")).distinct()
+    groups = scratch.save(connected_components(_confirmed(best, sets, percent), scratch), "groups")
+    for end in ("a", "b"):
+        group = groups.select(F.col("id").alias(end), F.col("component_id").alias(f"{end}_group"))
+        pairs = pairs.join(group, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    more = _confirmed(pairs.where("a_group != b_group").select("a", "b").join(best, ["a", "b"], "left_anti"), sets, percent)
+    groups = connected_components(more.union(groups.select("id", "component_id")), scratch)
 
     node_groups = nodes.select("set_key", "n_shingles", "node").join(groups.withColumnRenamed("id", "node"), "node", "left")
     node_groups = node_groups.select("set_key", "n_shingles", F.coalesce("component_id", "node").alias("component_id"))
