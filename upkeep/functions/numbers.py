@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 SECONDS_PER_DAY = 86400
 
@@ -47,16 +47,6 @@ def machine_id(token: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long"))
 
 
-def trunc_long(x: Column | str) -> Column:
-    """Truncate a double toward zero to a long (a cast already truncates)."""
-    return _col(x).cast("long")
-
-
-def start_day(start_s: Column | str) -> Column:
-    """Day number of an interval start, ``truncate(start / 86400)``."""
-    return (_col(start_s) / SECONDS_PER_DAY).cast("long")
-
-
 def utc_day(seconds: Column | str) -> Column:
     """UTC calendar date of an epoch-seconds value (floor, independent of the session zone)."""
     return F.date_from_unix_date(F.floor(_col(seconds) / SECONDS_PER_DAY).cast("int"))

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 # The ASCII whitespace characters: space, tab, LF, VT, FF, CR.
 WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
-TRAILING_WS = WS_CLASS + "+$"
+TRAILING_WS = WS_CLASS + r"+\z"
 LEADING_WS = "^" + WS_CLASS + "+"
-EDGE_WS = "^" + WS_CLASS + "+|" + WS_CLASS + "+$"
+EDGE_WS = "^" + WS_CLASS + "+|" + WS_CLASS + r"+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -7,6 +7,8 @@ aggregated, so copies collapse before the shuffle).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,10 @@ def event_dedup(events: DataFrame) -> DataFrame:
 
 def up_intervals(events: DataFrame, dedup: bool = True) -> DataFrame:
     """Closed up intervals: event_type 1, end_s not null and end_s >= start_s, one per event_id."""
-    ev = event_dedup(events) if dedup else events
-    return ev.where(
+    up = events.where(
         (F.col("event_type") == 1) & F.col("end_s").isNotNull() & (F.col("end_s") >= F.col("start_s"))
     )
+    return event_dedup(up) if dedup else up
 
 
 def normalized_corrections(corrections: DataFrame) -> DataFrame:
@@ -81,9 +83,16 @@ def apply_event_corrections(events: DataFrame, corrections: DataFrame) -> DataFr
     return out
 
 
+def _utc_timestamp(moment: str | dt.datetime) -> Column:
+    """A moment without an offset is read as UTC, whatever the session's time zone."""
+    when = dt.datetime.fromisoformat(str(moment))
+    when = when.replace(tzinfo=dt.timezone.utc) if when.tzinfo is None else when
+    return F.timestamp_micros(F.lit((when - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)))
+
+
 def events_as_of(events: DataFrame, corrections: DataFrame, as_of) -> DataFrame:
     """The corrected event table as known at ``as_of`` (a timestamp or ISO text in UTC)."""
-    ts = as_of if isinstance(as_of, Column) else F.to_timestamp(F.lit(str(as_of)))
+    ts = as_of if isinstance(as_of, Column) else _utc_timestamp(as_of)
     return apply_event_corrections(
         events.where(F.col("logged_at") <= ts), corrections.where(F.col("corrected_at") <= ts)
     )
@@ -100,9 +109,11 @@ def correction_impact(events: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per machine, total uptime before and after the corrections, where they differ."""
     before = _uptime_per_node(event_dedup(events), "before_s")
     after = _uptime_per_node(apply_event_corrections(events, corrections), "after_s")
+    corrected = normalized_corrections(corrections).select("node_id", "event_id")
+    was = events.select("node_id", "event_id").join(corrected.select("event_id").distinct(), "event_id", "left_semi")
+    # A correction that moves an event changes both its old and its new machine.
     changed = (
-        normalized_corrections(corrections)
-        .select("node_id", "event_id")
+        corrected.unionByName(was)
         .distinct()
         .groupBy("node_id")
         .agg(F.count(F.lit(1)).alias("events_changed"))
@@ -139,7 +150,7 @@ def machine_lifetimes(events: DataFrame) -> DataFrame:
 
 def late_events(events: DataFrame, min_lateness_s: float = 86400.0) -> DataFrame:
     """Events logged more than ``min_lateness_s`` after their end."""
-    ev = event_dedup(events).where(F.col("end_s").isNotNull())
+    ev = event_dedup(events.where(F.col("end_s").isNotNull()))
     lateness = epoch_seconds("logged_at") - F.col("end_s")
     return ev.select(
         "event_id", "node_id", "platform_id", "end_s", "logged_at", lateness.alias("lateness_s")
@@ -148,12 +159,12 @@ def late_events(events: DataFrame, min_lateness_s: float = 86400.0) -> DataFrame
 
 def orphan_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Machines with events but no catalog row."""
-    ev = event_dedup(events).join(catalog.select("node_id"), "node_id", "left_anti")
-    return ev.groupBy("node_id").agg(
+    per_node = event_dedup(events).groupBy("node_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("start_s").alias("first_start_s"),
         F.max("start_s").alias("last_start_s"),
     )
+    return per_node.join(catalog.select("node_id"), "node_id", "left_anti")
 
 
 def silent_nodes(
@@ -165,15 +176,15 @@ def silent_nodes(
         .select(machine_id(field("t", 1)).alias("node_id"))
         .where(F.col("node_id").isNotNull())
     )
-    seen_ids = events.select("node_id").unionByName(ids_from_text)
-    hosts = data_lines(host_lines).select(field("t", 1).alias("node_name"))
+    seen_ids = events.select("node_id").unionByName(ids_from_text).distinct()
+    hosts = data_lines(host_lines).select(field("t", 1).alias("node_name")).distinct()
     out = catalog.join(seen_ids, "node_id", "left_anti").join(hosts, "node_name", "left_anti")
     return out.select("node_id", "node_name", "platform_id", "registered_at")
 
 
 def negative_intervals(events: DataFrame) -> DataFrame:
     """Events whose end lies before their start, with the clock skew."""
-    ev = event_dedup(events).where(F.col("end_s") < F.col("start_s"))
+    ev = event_dedup(events.where(F.col("end_s") < F.col("start_s")))
     return ev.select(
         "event_id",
         "node_id",
@@ -186,7 +197,7 @@ def negative_intervals(events: DataFrame) -> DataFrame:
 
 def still_up_at_trace_end(events: DataFrame) -> DataFrame:
     """Machines with open up events: how many, and the latest open start."""
-    ev = event_dedup(events).where((F.col("event_type") == 1) & F.col("end_s").isNull())
+    ev = event_dedup(events.where((F.col("event_type") == 1) & F.col("end_s").isNull()))
     return ev.groupBy("node_id").agg(
         F.count(F.lit(1)).alias("open_events"), F.max("start_s").alias("open_since_s")
     )
@@ -209,7 +220,7 @@ def numbered_per_node(df: DataFrame, bucket_s: float = SEQ_BUCKET_S) -> DataFram
 
 def state_transition_counts(events: DataFrame) -> DataFrame:
     """Per platform, counts and probabilities of moving between event types."""
-    ev = event_dedup(events).where(F.col("event_type").isNotNull())
+    ev = event_dedup(events.where(F.col("event_type").isNotNull()))
     ev = numbered_per_node(ev.select("event_id", "node_id", "platform_id", "event_type", "start_s"))
     prev = ev.select(
         "node_id", (F.col("seq") + 1).alias("seq"), F.col("event_type").alias("from_type")

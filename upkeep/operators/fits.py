@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from .events import up_intervals
 
 MAX_ITER = 60
-TOL = 1e-14
-MAX_PLATFORMS = 100000
+TOL = 1e-11
 
 
 def _sums(ly: DataFrame, ks: dict) -> dict:
@@ -54,9 +53,7 @@ def weibull_fit_uptime(events: DataFrame) -> DataFrame:
         )
         .where(F.col("lo") < F.col("hi"))
     )
-    st = {r["platform_id"]: r for r in stats.limit(MAX_PLATFORMS + 1).collect()}
-    if len(st) > MAX_PLATFORMS:
-        raise ValueError("too many platforms for a driver-side fit")
+    st = {r["platform_id"]: r for r in stats.collect()}
     schema = "platform_id int, intervals bigint, shape double, scale double, mean_log_likelihood double"
     if not st:
         return spark.createDataFrame([], schema)
@@ -91,6 +88,8 @@ def weibull_fit_uptime(events: DataFrame) -> DataFrame:
                 else:
                     nxt[p] = step
             active = nxt
+        if active:
+            raise RuntimeError(f"no converged fit after {MAX_ITER} steps for platforms {sorted(active)}")
         pending = {p: kp for p, (kp, b) in final.items() if b is None}
         sums = _sums(ly, pending) if pending else {}
         rows = []

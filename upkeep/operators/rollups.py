@@ -175,8 +175,8 @@ def correlated_failure_bursts(events: DataFrame, min_machines: int = 3, window_s
 
 def qualified_machines_by_platform(events: DataFrame, min_days=MIN_DAYS, min_avg_s=MIN_AVG_S) -> DataFrame:
     """The availability thresholds over typed events: per platform, machines that qualify."""
-    ev = event_dedup(events).where(
-        (F.col("event_type") == 1) & F.col("start_s").isNotNull() & F.col("end_s").isNotNull()
+    ev = event_dedup(
+        events.where((F.col("event_type") == 1) & F.col("start_s").isNotNull() & F.col("end_s").isNotNull())
     )
     prof = machine_profile(ev.select("platform_id", "node_id", "start_s", "end_s"), ["platform_id", "node_id"])
     ok = qualifies(min_days, min_avg_s)

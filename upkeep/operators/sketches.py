@@ -25,7 +25,7 @@ MG_COUNTERS = 2000
 
 
 def approx_distinct_machines_per_day(events: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
-    up = up_intervals(events).select("node_id", utc_day("start_s").alias("day"))
+    up = up_intervals(events, dedup=False).select("node_id", utc_day("start_s").alias("day"))
     return up.groupBy("day").agg(
         F.approx_count_distinct("node_id", rsd).cast("long").alias("machines_estimate")
     )
@@ -79,7 +79,7 @@ def frequent_flappers_approx(
     (min_share - 1/(k+1)) N keeps every machine at ``min_share``, and no machine
     whose true share is below ``min_share - 1/(k+1)`` can reach that estimate.
     """
-    down = event_dedup(events).where(F.col("event_type") == 0).select("node_id")
+    down = event_dedup(events.where(F.col("event_type") == 0)).select("node_id")
     n = down.count()
     summaries = down.mapInPandas(lambda it: misra_gries(it, k), MG_SCHEMA)
     est = summaries.groupBy("node_id").agg(F.sum("count").alias("down_events_estimate"))

@@ -67,8 +67,8 @@ def strict_up_intervals(lines: DataFrame, value_col: str = "value", keep=()) ->
     value = F.col(value_col)
     df = with_fields(lines.select(*keep, value_col), fields_single_separator(value))
     df = df.where(strict_line_kind(F.col("t"), value) == UP)
-    start = decimal_time(field("t", 3))
-    end = decimal_time(field("t", 4))
+    start = valid_time(field("t", 3))
+    end = valid_time(field("t", 4))
     return df.select(
         *keep,
         machine_id(field("t", 1)).alias("machine_id"),
@@ -77,6 +77,14 @@ def strict_up_intervals(lines: DataFrame, value_col: str = "value", keep=()) ->
     )
 
 
+def strict_up_lines(lines: DataFrame) -> DataFrame:
+    """Up events as the total-uptime job reads them, unaggregated: machine_id and the raw ``start:end`` text."""
+    value = F.col("value")
+    df = with_fields(lines.select("value"), fields_single_separator(value))
+    df = df.where(strict_line_kind(F.col("t"), value) == UP)
+    return df.select(machine_id(field("t", 1)).alias("machine_id"), F.concat_ws(":", field("t", 3), field("t", 4)).alias("interval"))
+
+
 def lenient_line_kind(t: Column, value: Column) -> Column:
     """'up' or 'skip' for the availability report; raises on an empty first field."""
     f0 = field(t, 0)
@@ -332,7 +340,7 @@ def uptime_input_violations(lines: DataFrame) -> DataFrame:
         .when(machine_id(field(t, 1)).isNull(), F.lit("bad_machine"))
         .when(
             (field(t, 2) == "1")
-            & (decimal_time(field(t, 3)).isNull() | decimal_time(field(t, 4)).isNull()),
+            & (valid_time(field(t, 3)).isNull() | valid_time(field(t, 4)).isNull()),
             F.lit("bad_time"),
         )
     )

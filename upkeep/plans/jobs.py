@@ -29,7 +29,7 @@ from ..operators.profile import (
     report_line,
     total_uptime,
 )
-from ..operators.trace import lenient_up_lines, strict_up_intervals
+from ..operators.trace import lenient_up_lines, strict_up_intervals, strict_up_lines, up_interval_extract
 from ..sources.text import read_text_lines, write_text_lines
 
 
@@ -48,8 +48,13 @@ def total_uptime_result(spark: SparkSession, source) -> DataFrame:
 def total_uptime_job(spark: SparkSession, source, output: str, n: int) -> None:
     """Run the total-uptime job from ``source`` into the text folder ``output``.
 
-    Fails, leaving no output, when a line cannot be read.
+    Fails, leaving no output, when a line cannot be read.  With ``n`` 0 it writes
+    the up events unaggregated instead, as ``machine_id<TAB>start:end`` in input order.
     """
+    if n == 0:
+        up = strict_up_lines(_lines(spark, source))
+        write_text_lines(up.select(F.concat_ws("\t", "machine_id", "interval").alias("line")), output, 0, "line", "line")
+        return
     result = total_uptime_result(spark, source)
     line = F.concat_ws("\t", "machine_id", "total_uptime_s").alias("line")
     write_text_lines(result.select("machine_id", line), output, n, "machine_id", "line")
@@ -92,8 +97,14 @@ def availability_job(
     """Write the availability report lines and return the rejected-machine count.
 
     The profile is one row per machine; it is persisted so that the report
-    write and the count read the trace once.
+    write and the count read the trace once.  With ``n`` 0 the up events are
+    written unaggregated instead, as ``machine<TAB>start:end``, and none is rejected.
     """
+    if n == 0:
+        lines = _lines(spark, source).select("value", *[F.lit(None).alias(c) for c in ("source_table", "trace_file", "line_no")])
+        up = up_interval_extract(lines).select(F.concat_ws("\t", "machine", "interval").alias("line"))
+        write_text_lines(up, output, 0, "line", "line")
+        return AvailabilityRun(output=output, rejected_machines=0)
     profile = availability_profile(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = report_line(available_machines(profile, min_days, min_avg_s))

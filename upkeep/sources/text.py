@@ -17,6 +17,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +28,8 @@ WHOLE_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of all files under ``path``; column ``value``."""
-    return spark.read.schema(TEXT_SCHEMA).text(path)
+    """All lines of all files under ``path``, subfolders included; column ``value``."""
+    return spark.read.schema(TEXT_SCHEMA).option("recursiveFileLookup", True).text(path)
 
 
 def split_numbered(files: DataFrame, file_col="trace_file", keep=()) -> DataFrame:
@@ -96,20 +98,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_text_lines(df: DataFrame, path: str, n: int, key: str, line: str) -> None:
     """Write ``line`` text to at most ``n`` files, each key in one file, sorted by key.
 
-    Refuses an existing ``path``.  When the job fails, the folder it created is
-    removed again, so a failed run leaves no partial result.
+    With ``n`` 0 the lines are written as they come, without a shuffle.  Refuses
+    an existing ``path``.  The lines go to a new folder beside it, which takes
+    the name at the end; a failed run removes that folder and leaves nothing.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
-    laid_out = df.repartition(max(int(n), 1), key).sortWithinPartitions(key)
+    laid_out = df.repartition(int(n), key).sortWithinPartitions(key) if int(n) else df
+    fs, final = hadoop_fs(spark, path)
+    _, draft = hadoop_fs(spark, f"{path.rstrip('/')}-writing-{uuid.uuid4().hex}")
     try:
-        laid_out.select(line).write.mode("errorifexists").text(path)
-    except Exception:
-        if path_exists(spark, path):
-            fs, jpath = hadoop_fs(spark, path)
-            fs.delete(jpath, True)
-        raise
+        laid_out.select(line).write.mode("errorifexists").text(draft.toString())
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise FileExistsError(f"output folder already exists: {path}")
+    finally:
+        fs.delete(draft, True)
 
 
 def export_trace_files(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
