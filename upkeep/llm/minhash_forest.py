@@ -198,9 +198,9 @@ def _partition_id() -> int:
 
 def _border(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Iterator[pa.RecordBatch]:
     """Candidates among the partitions' first and last rows, in global order."""
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows:
-        table = table.sort_by([("part", "ascending"), ("place", "ascending")])
+    batches = [b for b in batches if b.num_rows]
+    if batches:
+        table = pa.Table.from_batches(batches).sort_by([("part", "ascending"), ("place", "ascending")])
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES // 8)
         yield from _neighbours(table["tree"].to_numpy(), sketches, table["a"].to_numpy(), 0, bounds)
 
