@@ -7,6 +7,11 @@ depth at which two documents are told apart adapts to how crowded their region
 is.  Neighbours whose signatures agree closely enough are candidates; every
 candidate is confirmed on the full shingle sets.
 
+The orders are read twice.  The first time each document brings its best
+candidate per order, which ties most groups together; the second time all
+candidates count that would join two groups.  So the candidates of a large group
+grow with its members, and no link between groups is lost.
+
 Documents with equal sets are one node from the start, so large groups of copies
 cost one row each.  The orders are range-partitioned with the document id as tie
 breaker, which splits crowded regions over tasks; neighbours across a partition
@@ -96,7 +101,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 
 def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and tree: the sort key and a one-bit sketch of all values."""
+    """One row per document and tree: the sort key, a one-bit sketch of all values, and the document's group."""
     for batch in batches:
         n = batch.num_rows
         if not n:
@@ -107,7 +112,7 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in range(TREES):
             key = np.ascontiguousarray(low[:, t * DEPTH : (t + 1) * DEPTH]).view(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, t, np.int32)), _fixed(key), sketch, batch.column(0)], ["tree", "key", "sketch", "doc_id"]
+                [pa.array(np.full(n, t, np.int32)), _fixed(key), sketch, batch.column(0), batch.column(2)], ["tree", "key", "sketch", "doc_id", "home"]
             )
 
 
@@ -130,26 +135,34 @@ def agreement_bounds(similarity: float) -> tuple[float, float]:
     return HASHES * p - spread(p), HASHES * high
 
 
-def _neighbours(trees: np.ndarray, sketches: np.ndarray, ids: np.ndarray, new_from: int, bounds: tuple[float, float]):
-    """Candidate pairs (earlier, later) in one ordered run; only pairs whose later row is at ``new_from`` or beyond.
+def _neighbours(trees: np.ndarray, sketches: np.ndarray, ids: np.ndarray, homes: np.ndarray, new_from: int, bounds: tuple[float, float], best: bool):
+    """Candidate pairs of different groups in one ordered run, whose later row is at ``new_from`` or beyond.
 
     Each row looks back over up to ``WINDOW`` neighbours, and no further than the
-    first that agrees so closely that it stands for those behind it.
+    first that agrees so closely that it stands for those behind it.  With
+    ``best`` only the closest of these is its candidate.
     """
     done = np.zeros(len(ids), bool)
     done[:new_from] = True
+    closest, back = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
     for k in range(1, min(WINDOW, len(ids) - 1) + 1):
         later = np.flatnonzero(~done[k:]) + k
         later = later[trees[later] == trees[later - k]]
         agree = _agreement(sketches[later], sketches[later - k])
-        near = agree >= bounds[0]
-        hit = later[near]
-        if len(hit):
-            yield _close(ids[hit - k], ids[hit], agree[near])
+        near = (agree >= bounds[0]) & (homes[later] != homes[later - k])
+        hit, close = later[near], agree[near]
+        if best:
+            better = close > closest[hit]
+            closest[hit[better]], back[hit[better]] = close[better], k
+        elif len(hit):
+            yield _close(ids[hit - k], ids[hit], close)
         done[later[agree >= bounds[1]]] = True
+    hit = np.flatnonzero(back)
+    if len(hit):
+        yield _close(ids[hit - back[hit]], ids[hit], closest[hit])
 
 
-def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float], best: bool) -> Iterator[pa.RecordBatch]:
     """Candidates within a sorted partition, then its first and last rows with ``edge`` set."""
     part = _partition_id()
     head, tail, seen = [], None, 0
@@ -157,15 +170,14 @@ def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Ite
     def columns(batch):
         n = batch.num_rows
         sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(n, HASHES // 8)
-        return [np.asarray(batch.column(0)), sketches, np.asarray(batch.column(3))]
+        return [np.asarray(batch.column(0)), sketches, np.asarray(batch.column(3)), np.asarray(batch.column(4))]
 
     def rows(a, b, agree, edge=None):
         n = len(a)
         none = pa.nulls(n, pa.int64())
-        trees, places, sketches = edge or (pa.nulls(n, pa.int32()), none, pa.nulls(n, pa.binary()))
-        return pa.RecordBatch.from_arrays(
-            [a, b, agree, trees, pa.array(np.full(n, part, np.int64)), places, sketches], ["a", "b", "agree", "tree", "part", "place", "sketch"]
-        )
+        trees, places, sketches, homes = edge or (pa.nulls(n, pa.int32()), none, pa.nulls(n, pa.binary()), none)
+        columns = [a, b, agree, trees, pa.array(np.full(n, part, np.int64)), places, sketches, homes]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "agree", "tree", "part", "place", "sketch", "home"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -174,19 +186,20 @@ def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Ite
         if seen < WINDOW:
             head.append((seen, [x[: WINDOW - seen] for x in now]))
         joined = now if tail is None else [np.concatenate([x, y]) for x, y in zip(tail, now)]
-        for pairs in _neighbours(*joined, len(joined[0]) - batch.num_rows, bounds):
+        for pairs in _neighbours(*joined, len(joined[0]) - batch.num_rows, bounds, best):
             yield rows(*pairs.columns)
         tail = [x[-WINDOW:] for x in joined]
         seen += batch.num_rows
     if tail is not None:
         ends = [(max(seen - WINDOW, 0), [x[-min(WINDOW, seen) :] for x in tail])]
         places = {}
-        for first, (trees, sketches, ids) in head + ends:
+        for first, (trees, sketches, ids, homes) in head + ends:
             for i in range(len(ids)):
-                places[first + i] = (trees[i], sketches[i].tobytes(), ids[i])
+                places[first + i] = (trees[i], sketches[i].tobytes(), ids[i], homes[i])
         at = sorted(places)
         ids = pa.array([places[i][2] for i in at], pa.int64())
-        edge = (pa.array([places[i][0] for i in at], pa.int32()), pa.array(at, pa.int64()), pa.array([places[i][1] for i in at], pa.binary()))
+        trees, sketches, homes = (pa.array([places[i][c] for i in at], t) for c, t in ((0, pa.int32()), (1, pa.binary()), (3, pa.int64())))
+        edge = (trees, pa.array(at, pa.int64()), sketches, homes)
         yield rows(ids, pa.nulls(len(at), pa.int64()), pa.nulls(len(at), pa.int32()), edge)
 
 
@@ -196,13 +209,14 @@ def _partition_id() -> int:
     return TaskContext.get().partitionId()
 
 
-def _border(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Iterator[pa.RecordBatch]:
+def _border(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float], best: bool) -> Iterator[pa.RecordBatch]:
     """Candidates among the partitions' first and last rows, in global order."""
     batches = [b for b in batches if b.num_rows]
     if batches:
         table = pa.Table.from_batches(batches).sort_by([("part", "ascending"), ("place", "ascending")])
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES // 8)
-        yield from _neighbours(table["tree"].to_numpy(), sketches, table["a"].to_numpy(), 0, bounds)
+        trees, ids, homes = (table[c].to_numpy() for c in ("tree", "a", "home"))
+        yield from _neighbours(trees, sketches, ids, homes, 0, bounds, best)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -226,8 +240,27 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(nodes: DataFrame, percent: int, best: bool, scratch: Scratch) -> DataFrame:
+    """``a, b, agree``: neighbours of different ``home`` in any order, or each node's best one per order."""
+    options = {"bounds": agreement_bounds(percent / 100), "best": best}
+    ordered = (
+        nodes.select("node", "mins", "home")
+        .mapInArrow(_tree_rows, "tree int, key binary, sketch binary, doc_id long, home long")
+        .repartitionByRange("tree", "key", "doc_id")
+        .sortWithinPartitions("tree", "key", "doc_id")
+    )
+    found = ordered.mapInArrow(partial(_scan, **options), "a long, b long, agree int, tree int, part long, place long, sketch binary, home long")
+    found = scratch.save(found, "neighbours")
+    borders = found.where("place IS NOT NULL").coalesce(1).mapInArrow(partial(_border, **options), "a long, b long, agree int")
+    pairs = found.where("place IS NULL").select("a", "b", "agree").union(borders).where("a != b")
+    return pairs.groupBy("a", "b").agg(F.max("agree").alias("agree"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """The candidates whose full shingle sets are similar enough."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(partial(_sets, size=size), "doc_id long, shingles binary")
+    sets = scratch.save(sets.groupBy("doc_id", F.xxhash64("shingles")).agg(F.first("shingles").alias("shingles")), "sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
     return both.select("a", "b", "x", "y").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
@@ -252,34 +285,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = signed.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("mins").alias("mins"))
     nodes = scratch.save(nodes, "nodes")
 
-    bounds = agreement_bounds(percent / 100)
-    ordered = (
-        nodes.select("node", "mins")
-        .mapInArrow(_tree_rows, "tree int, key binary, sketch binary, doc_id long")
-        .repartitionByRange("tree", "key", "doc_id")
-        .sortWithinPartitions("tree", "key", "doc_id")
-    )
-    found = ordered.mapInArrow(partial(_scan, bounds=bounds), "a long, b long, agree int, tree int, part long, place long, sketch binary")
-    found = scratch.save(found, "neighbours")
-    borders = found.where("place IS NOT NULL").coalesce(1).mapInArrow(partial(_border, bounds=bounds), "a long, b long, agree int")
-    pairs = found.where("place IS NULL").select("a", "b", "agree").union(borders).where("a != b")
-    pairs = pairs.groupBy("a", "b").agg(F.max("agree").alias("agree"))
-    pairs = scratch.save(pairs, "candidates")
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(partial(_sets, size=shingle_words), "doc_id long, shingles binary")
-    sets = sets.groupBy("doc_id", F.xxhash64("shingles")).agg(F.first("shingles").alias("shingles"))
-    sets = scratch.save(sets, "sets")
-
-    # In a large group nearly every candidate holds, but its members need few links to hang together.
-    # So each document's best candidates come first, and of the others only those that would join two groups.
+    pairs = scratch.save(_candidates(nodes.withColumn("home", F.col("node")), percent, True, scratch), "candidates")
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
     best = best.union(pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a")).select("a", "b")).distinct()
-    groups = scratch.save(connected_components(_confirmed(best, sets, percent), scratch), "groups")
-    for end in ("a", "b"):
-        group = groups.select(F.col("id").alias(end), F.col("component_id").alias(f"{end}_group"))
-        pairs = pairs.join(group, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
-    more = _confirmed(pairs.where("a_group != b_group").select("a", "b").join(best, ["a", "b"], "left_anti"), sets, percent)
+    best = scratch.save(best, "best")
+    groups = scratch.save(connected_components(_confirmed(best, texts, shingle_words, percent, scratch), scratch), "groups")
+
+    homes = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("home", F.coalesce("component_id", "node"))
+    more = _candidates(homes, percent, False, scratch).select("a", "b").join(best, ["a", "b"], "left_anti")
+    more = _confirmed(scratch.save(more, "candidates"), texts, shingle_words, percent, scratch)
     groups = connected_components(more.union(groups.select("id", "component_id")), scratch)
 
     node_groups = nodes.select("set_key", "n_shingles", "node").join(groups.withColumnRenamed("id", "node"), "node", "left")
