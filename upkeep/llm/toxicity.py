@@ -33,6 +33,7 @@ PASSAGE_WORDS = 3
 DIMENSIONS = 8
 CALIBRATION = 5  # one labelled text in so many only sets the text-level probability
 MAX_TOXIC, MAX_CLEAN, MAX_CHARS = 2000, 3500, 4000
+FIT_BYTES = 1 << 18  # slices of the labelled texts, so that the driver holds little besides their n-grams
 
 
 def passages(w: Words) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -60,23 +61,19 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.5
     With texts of one class only, every text gets that class's share as its score.
     """
     rng = np.random.default_rng(seed)
-    grams, owners, docs, n = [], [], [], 0
-    for w in words(texts):
+    grams, sizes, docs = [], [], []
+    for w in words(texts, FIT_BYTES):
         if len(w.hash):
             g, o, d = passages(w)
             g, o = np.concatenate(g), np.concatenate(o)
-            order = np.argsort(o, kind="stable")
-            grams.append(g[order])
-            owners.append((o[order] + n).astype(np.int32))
+            grams.append(g[np.argsort(o, kind="stable")])
+            sizes.append(np.bincount(o, minlength=len(d)))
             docs.append(d + w.first_text)
-            n += len(d)
     if not grams or labels.min() == labels.max():
         share = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         return np.concatenate([np.zeros(BUCKETS), [share, 0]]).astype(np.float32)
-    grams, owners, docs = np.concatenate(grams), np.concatenate(owners), np.concatenate(docs)
-    starts = np.searchsorted(owners, np.arange(n))
-    sizes = np.diff(np.append(starts, len(grams)))
-    del owners
+    grams, sizes, docs = np.concatenate(grams), np.concatenate(sizes), np.concatenate(docs)
+    n, starts = len(docs), np.cumsum(sizes) - sizes
     first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
     spans_of_docs = np.diff(np.append(first, n))
     truth = labels[docs].astype(float)
@@ -87,7 +84,11 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.5
     offset, seen, seen_softmax = 0.0, np.full(BUCKETS, 1e-6, np.float32), 1e-6
 
     def logits() -> np.ndarray:
-        return np.add.reduceat((embeddings @ softmax)[grams], starts) / sizes + offset
+        weights, sums = embeddings @ softmax, []
+        for part in np.array_split(np.arange(n), n // 20_000 + 1):
+            a, b = starts[part[0]], starts[part[-1]] + sizes[part[-1]]
+            sums.append(np.add.reduceat(weights[grams[a:b]], starts[part] - a))
+        return np.concatenate(sums) / sizes + offset
 
     for epoch in range(epochs):
         now = logits()
