@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from upkeep.operators.events import correction_impact, events_as_of, negative_intervals
+from upkeep.operators.events import apply_event_corrections, correction_impact, events_as_of, negative_intervals
 from upkeep.operators.trace import uptime_input_violations
-from upkeep.plans.jobs import availability_job, read_total_uptime_output, total_uptime_job
+from upkeep.plans.jobs import availability_job, read_total_uptime_output, total_uptime_job, trace_ingest_job
+from upkeep.streaming.jobs import flapping_alert_stream
 
 EVENT = "event_id long, node_id long, platform_id int, node_name string, event_type int, start_s double, end_s double, end_reason string, logged_at timestamp"
 CORRECTION = "correction_id long, event_id long, node_id long, action string, event_type int, start_s double, end_s double, end_reason string, corrected_at timestamp"
@@ -72,3 +73,33 @@ def test_event_filters_reach_the_scan(spark, tmp_path):
     found = negative_intervals(spark.read.parquet(str(tmp_path / "events")))
     assert [r.event_id for r in found.select(F.col("event_id")).collect()] == [1]
     assert "IsNotNull(end_s)" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_corrections_can_be_applied_again(spark):
+    at = dt.datetime(2022, 1, 1)
+    events = spark.createDataFrame([(i, 10, 1, None, 1, 0.0, 5.0, None, at) for i in (1, 2, 3)], EVENT)
+    fixes = [(1, 1, 10, "update", 1, 0.0, 9.0, None, at), (2, 2, 10, "DELETE", None, None, None, None, at), (3, 4, 11, "insert", 0, 1.0, 2.0, "x", at)]
+    once = apply_event_corrections(events, spark.createDataFrame(fixes, CORRECTION))
+    rows = sorted((r.event_id, r.end_s, r.corrected) for r in once.collect())
+    assert rows == [(1, 9.0, True), (3, 5.0, False), (4, 2.0, True)]
+    for again in (fixes, []):
+        twice = apply_event_corrections(once, spark.createDataFrame(again, CORRECTION))
+        assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_ingest_stores_events_and_quarantine(spark, tmp_path):
+    texts = ["# header", "", "1 7 1 0 10", "2 7 1 n/a 10", "3 7 1"]
+    lines = spark.createDataFrame([("t", "f", i + 1, v) for i, v in enumerate(texts)], "source_table string, trace_file string, line_no long, value string")
+    trace_ingest_job(lines, str(tmp_path / "events"), str(tmp_path / "quarantine"))
+    events = spark.read.parquet(str(tmp_path / "events")).orderBy("line_no").collect()
+    assert [(r.line_no, r.start_s, r.end_s) for r in events] == [(3, 0.0, 10.0), (4, None, 10.0)]
+    bad = spark.read.parquet(str(tmp_path / "quarantine")).orderBy("line_no").collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(4, "bad_start"), (5, "short")]
+
+
+def test_alert_stream_without_down_events_is_empty(spark, tmp_path):
+    at = dt.datetime(1970, 1, 1)
+    spark.createDataFrame([(1, 10, 1, None, 1, 0.0, 5.0, None, at)], EVENT).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(EVENT).parquet(str(tmp_path / "in"))
+    found = flapping_alert_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert found.columns == ["node_id", "window_start", "down_events"] and found.count() == 0

@@ -63,10 +63,12 @@ def last_corrections(corrections: DataFrame) -> DataFrame:
 def apply_event_corrections(events: DataFrame, corrections: DataFrame) -> DataFrame:
     """Current events: updates and inserts upsert the correction's values, deletes remove.
 
-    A full outer join on event_id; applying the result's own corrections again
-    gives the same rows.
+    A full outer join on event_id.  ``events`` may be an earlier result of this
+    function: its ``corrected`` marks stay, and applying the same corrections
+    again gives the same rows.
     """
-    ev = event_dedup(events).select("event_id", *VALUE_COLUMNS)
+    before = F.col("corrected") if "corrected" in events.columns else F.lit(False)
+    ev = events.select("event_id", *VALUE_COLUMNS, before.alias("corrected")).dropDuplicates(["event_id"])
     last = last_corrections(corrections)
     e = ev.alias("e")
     c = last.alias("c")
@@ -78,7 +80,7 @@ def apply_event_corrections(events: DataFrame, corrections: DataFrame) -> DataFr
             F.when(corrected, F.col(f"c.{v}")).otherwise(F.col(f"e.{v}")).alias(v)
             for v in VALUE_COLUMNS
         ],
-        corrected.alias("corrected"),
+        (corrected | F.coalesce(F.col("e.corrected"), F.lit(False))).alias("corrected"),
     )
     return out
 

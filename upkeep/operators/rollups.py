@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import SECONDS_PER_DAY, month_of, utc_day
+from ..functions.numbers import SECONDS_PER_DAY, epoch_seconds, month_of, utc_day
 from ..functions.tokens import strip_ws
 from .events import event_dedup, up_intervals
 from .intervals import availability_ratio, day_pieces, merged_intervals
@@ -44,6 +44,34 @@ def uptime_by_platform(events: DataFrame, platforms: DataFrame) -> DataFrame:
     )
 
 
+def uptime_survival_curve(events: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Per platform and length, the chance that an up interval lasts longer (Kaplan-Meier estimate).
+
+    Intervals still open count as at risk up to the end of their platform's
+    trace; open intervals that start later, or whose platform is unknown, are
+    left out.  One row per length in whole seconds at which an interval ended.
+    """
+    ended = up_intervals(events).select("platform_id", duration().cast("long").alias("length_s"), F.lit(1).alias("ended"))
+    ends = platforms.select("platform_id", epoch_seconds("trace_ended_at").alias("_end"))
+    still_up = event_dedup(events.where((F.col("event_type") == 1) & F.col("end_s").isNull())).join(F.broadcast(ends), "platform_id")
+    still_up = still_up.where(F.col("start_s") <= F.col("_end")).select(
+        "platform_id", (F.col("_end") - F.col("start_s")).cast("long").alias("length_s"), F.lit(0).alias("ended")
+    )
+    lengths = ended.unionByName(still_up).groupBy("platform_id", "length_s")
+    lengths = lengths.agg(F.sum("ended").alias("ended"), F.count(F.lit(1)).alias("_all"))
+    lengths = lengths.withColumn("_chunk", F.floor(F.col("length_s") / SECONDS_PER_DAY))
+
+    upto = running(lengths, ["platform_id"], "_chunk", ["length_s"], [Running("_upto", "sum", "_all")])
+    totals = lengths.groupBy("platform_id").agg(F.sum("_all").alias("_total"))
+    risk = upto.where("ended > 0").join(totals, "platform_id")
+    risk = risk.withColumn("at_risk", F.col("_total") - F.col("_upto") + F.col("_all"))
+    # The product over lengths is a running sum of logarithms; it is 0 once no interval is left.
+    risk = risk.withColumn("_log", F.coalesce(F.log1p(-F.col("ended") / F.col("at_risk")), F.lit(0.0)))
+    found = running(risk, ["platform_id"], "_chunk", ["length_s"], [Running("_logs", "sum", "_log")])
+    survival = F.when(F.col("ended") == F.col("at_risk"), 0.0).otherwise(F.exp("_logs"))
+    return found.select("platform_id", "length_s", "ended", "at_risk", survival.alias("survival"))
+
+
 def normalized_os(os: Column) -> Column:
     o = F.lower(strip_ws(os))
     return F.when(o != "", o)

@@ -12,7 +12,9 @@ from ..operators import concurrency as cc
 from ..operators import events as ev
 from ..operators import intervals as iv
 from ..operators import rollups as ru
+from ..session import work_path
 from ..sources.tables import read_table, trace_lines
+from .jobs import write_table
 
 AS_OF_DEFAULT = "2022-06-30 00:00:00"
 WINDOW_FROM_S = 1640995200.0
@@ -40,7 +42,8 @@ def _merged(spark, d):
 
 
 def event_dedup_query(spark: SparkSession, d: str) -> DataFrame:
-    return ev.event_dedup(_events(spark, d))
+    """Events without re-delivered copies, stored as a table."""
+    return write_table(ev.event_dedup(_events(spark, d)), work_path(spark, "events"))
 
 
 def apply_event_corrections_query(spark: SparkSession, d: str) -> DataFrame:
@@ -137,6 +140,10 @@ def uptime_by_platform_query(spark: SparkSession, d: str) -> DataFrame:
     return ru.uptime_by_platform(_events(spark, d), _platforms(spark, d))
 
 
+def uptime_survival_curve_query(spark: SparkSession, d: str) -> DataFrame:
+    return ru.uptime_survival_curve(_events(spark, d), _platforms(spark, d))
+
+
 def uptime_rollup_query(spark: SparkSession, d: str) -> DataFrame:
     return ru.uptime_rollup(_events(spark, d), _catalog(spark, d))
 

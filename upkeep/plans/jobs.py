@@ -29,7 +29,7 @@ from ..operators.profile import (
     report_line,
     total_uptime,
 )
-from ..operators.trace import lenient_up_lines, strict_up_intervals, strict_up_lines, up_interval_extract
+from ..operators.trace import lenient_up_lines, quarantine_lines, strict_up_intervals, strict_up_lines, trace_ingest, up_interval_extract
 from ..sources.text import read_text_lines, write_text_lines
 
 
@@ -121,3 +121,17 @@ def read_availability_output(spark: SparkSession, output: str) -> DataFrame:
         F.substring_index(F.col("value"), "\t", 1).alias("machine"),
         F.col("value").alias("report_line"),
     )
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return the stored table; refuses an existing ``path``."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def trace_ingest_job(lines: DataFrame, events: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
+    """Store the typed events of a trace, and the lines that have none or lack a time with their reason.
+
+    ``lines`` has source_table, trace_file, line_no and value.  Returns both stored tables.
+    """
+    return write_table(trace_ingest(lines), events), write_table(quarantine_lines(lines), quarantine)

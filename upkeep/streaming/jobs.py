@@ -49,7 +49,7 @@ def uptime_stream(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
     duration = F.col("end_s").cast("long") - F.col("start_s").cast("long")
     agg = iv.groupBy("machine_id").agg(F.sum(duration).alias("total_uptime_s"))
     _run(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(lines.sparkSession, target, ["machine_id"])
+    return latest_rows(lines.sparkSession, target, ["machine_id"], agg.schema)
 
 
 def availability_stream(
@@ -74,7 +74,7 @@ def availability_stream(
     prof = agg.withColumn("avg_s_per_day", avg.cast("double"))
     prof = prof.withColumn("qualifies", qualifies(min_days, min_avg_s))
     _run(prof.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(lines.sparkSession, target, ["machine"])
+    return latest_rows(lines.sparkSession, target, ["machine"], prof.schema)
 
 
 def _windowed(events: DataFrame, watermark_delay: str | None) -> DataFrame:
@@ -112,7 +112,7 @@ def windowed_uptime_stream(
         "node_id", seconds_to_timestamp(F.col("_w")).alias("window_start"), "intervals", "uptime_s"
     )
     _run(out.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(events.sparkSession, target, ["node_id", "window_start"])
+    return latest_rows(events.sparkSession, target, ["node_id", "window_start"], out.schema)
 
 
 def flapping_alert_stream(
@@ -122,16 +122,19 @@ def flapping_alert_stream(
     threshold: int = 5,
     watermark_delay: str | None = None,
 ) -> DataFrame:
-    """Machines with at least ``threshold`` counted down events in one clock hour."""
+    """Machines with at least ``threshold`` counted down events in one clock hour.
+
+    Only windows that reach the threshold are written; a later event of such a
+    window raises its count.
+    """
     down = events.where(F.col("event_type") == 0)
     df = _windowed(down, watermark_delay)
     agg = df.groupBy("node_id", "_w", "deadline").agg(F.count(F.lit(1)).alias("down_events"))
-    out = agg.select(
+    out = agg.where(F.col("down_events") >= threshold).select(
         "node_id", seconds_to_timestamp(F.col("_w")).alias("window_start"), "down_events"
     )
     _run(out.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    cur = latest_rows(events.sparkSession, target, ["node_id", "window_start"])
-    return cur.where(F.col("down_events") >= threshold)
+    return latest_rows(events.sparkSession, target, ["node_id", "window_start"], out.schema)
 
 
 def node_state_stream(events: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -147,7 +150,7 @@ def node_state_stream(events: DataFrame, target: str, checkpoint: str) -> DataFr
         F.col("s.end_s").alias("until_s"),
     )
     _run(out.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(events.sparkSession, target, ["node_id"])
+    return latest_rows(events.sparkSession, target, ["node_id"], out.schema)
 
 
 def incremental_trace_ingest(

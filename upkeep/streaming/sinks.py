@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..sources.text import path_exists
 
 BATCH_COL = "_batch"
 
@@ -30,11 +33,15 @@ def changelog_writer(target: str):
     return write
 
 
-def latest_rows(spark: SparkSession, target: str, keys: list[str], schema=None) -> DataFrame:
-    """The current table: for each key, its row from the latest batch."""
-    reader = spark.read
-    df = reader.parquet(target)
-    cols = [c for c in df.columns if c != BATCH_COL]
+def latest_rows(spark: SparkSession, target: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The current table: for each key, its row from the latest batch.
+
+    ``schema`` is that of the stream's rows; a stream that has written none
+    gives an empty table.
+    """
+    stored = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    df = spark.read.schema(stored).parquet(target) if path_exists(spark, target) else spark.createDataFrame([], stored)
+    cols = schema.names
     values = [c for c in cols if c not in keys]
     latest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
