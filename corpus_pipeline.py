@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sample whose tokens have tempered source, language and topic shares."""
+    """A sample of as many tokens with tempered source, language and topic shares; documents of rare groups can repeat."""
     return mixing.mix(docs, mixing_margins(), MIX_POWERS).where("mix_sampled").select(*docs.columns)
 
 

@@ -155,6 +155,19 @@ def test_mix_meets_targets(spark):
     assert abs(sampled[0].n - sampled[1].n) < 0.15 * sum(r.n for r in sampled)
 
 
+def test_rare_source_repeats_and_thins_out_no_other(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, 40), "abcd"[i % 4]) for i in range(4000)] + [(4000, prose(rng, 40), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, {"source": F.col("source")}, {"source": 0.5})
+    sampled = {r.source: r.n for r in mixed.where("mix_sampled").groupBy("source").agg(F.count("*").alias("n")).collect()}
+    due = 4001 / (4 * 1000**0.5 + 1)
+    assert sampled[None] in (int(due), int(due) + 1)
+    assert all(abs(sampled[s] - due * 1000**0.5) < 40 for s in "abcd")
+    half = mixing.mix(docs, {"source": F.col("source")}, tokens=80_020)
+    assert half.count() == 4001 and abs(half.where("mix_sampled").count() - 2000) < 150
+
+
 def test_toxicity_holds_on_unseen_misspellings(spark):
     # The insults are invented words.
     rng = random.Random(9)

@@ -1,8 +1,9 @@
 """Sampling documents so that their tokens match target shares of several margins at once.
 
 Iterative proportional fitting scales the token weight of every combination of
-source, language and topic until each margin has its target share.  A document's
-sampling probability is its combination's scale, relative to the largest one.
+source, language and topic until each margin has its target share.  The scale of a
+combination is the number of copies that each of its documents has in the sample
+on average, so a rare combination repeats its documents and thins out no other.
 """
 
 from __future__ import annotations
@@ -73,20 +74,32 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch) -> D
     raise RuntimeError(f"the margins did not settle in {MAX_SWEEPS} sweeps")
 
 
-def mix(docs: DataFrame, margins: dict[str, Column], powers: dict[str, float] | None = None, targets: dict[str, DataFrame] | None = None, seed: int = 1) -> DataFrame:
-    """All columns of ``docs`` with ``mix_tokens``, ``mix_probability`` and ``mix_sampled``.
+def mix(
+    docs: DataFrame,
+    margins: dict[str, Column],
+    powers: dict[str, float] | None = None,
+    targets: dict[str, DataFrame] | None = None,
+    seed: int = 1,
+    tokens: int | None = None,
+) -> DataFrame:
+    """All columns of ``docs`` with ``mix_tokens``, ``mix_copy``, ``mix_probability`` and ``mix_sampled``.
 
     ``margins`` names the margins and their expressions.  Each has a target table
     in ``targets`` (columns: the margin's name, ``target``) or a power in
-    ``powers`` that tempers its present shares.  Tokens are words.  A document is
-    sampled when a number drawn from its ``doc_id`` lies below its probability, so
-    reruns choose alike and copies of one id go together.  Null margin values form
-    a group of their own.  Texts without words have probability 0.
+    ``powers`` that tempers its present shares.  Tokens are words.  The sample has
+    ``tokens`` of them on average, by default as many as ``docs``.
+
+    A document that is due 2.3 times gives three rows, numbered by ``mix_copy``:
+    two with probability 1 and one with 0.3.  Every document gives at least one
+    row.  A row is sampled when a number drawn from its ``doc_id`` lies below its
+    probability, so reruns choose alike and documents with one id go together.
+    Null margin values form a group of their own.  Texts without words have
+    probability 0.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     named = [F.coalesce(e.cast("string"), F.lit(NONE)).alias(f"_m_{m}") for m, e in margins.items()]
     keys = [f"_m_{m}" for m in margins]
-    added = ("mix_tokens", "mix_probability", "mix_sampled")
+    added = ("mix_tokens", "mix_copy", "mix_probability", "mix_sampled")
     docs = docs.drop(*added)
     marked = docs.select("*", *named, F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("mix_tokens"))
     cells = scratch.save(marked.where("mix_tokens > 0").groupBy(*keys).agg(F.sum("mix_tokens").alias("tokens")), "cells")
@@ -97,9 +110,14 @@ def mix(docs: DataFrame, margins: dict[str, Column], powers: dict[str, float] |
             goals[key] = tempered_shares(cells, key, (powers or {}).get(margin, 1.0))
         else:
             goals[key] = given.select(F.coalesce(F.col(margin).cast("string"), F.lit(NONE)).alias(key), F.col("target").cast("double").alias("target"))
-    weights = rake(cells, goals, scratch).select(*keys, (F.col("weight") / F.col("tokens")).alias("_scale"))
-    most = weights.agg(F.max("_scale")).first()[0] or 1.0
-    chance = F.when(F.col("mix_tokens") > 0, F.coalesce(F.col("_scale") / most, F.lit(0.0))).otherwise(0.0)
+    weights = rake(cells, goals, scratch)
+    reached = weights.agg(F.sum("weight")).first()[0] or 1.0
+    size = cells.agg(F.sum("tokens")).first()[0] if tokens is None else tokens
+    # Rounding keeps a scale of 1 from giving a second row with a probability of next to nothing.
+    weights = weights.select(*keys, F.round(F.col("weight") / F.col("tokens") * (float(size or 0) / reached), 12).alias("_due"))
+    due = F.when(F.col("mix_tokens") > 0, F.coalesce("_due", F.lit(0.0))).otherwise(0.0)
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    found = marked.join(weights, keys, "left").withColumn("mix_probability", chance)
-    return found.select(*docs.columns, "mix_tokens", "mix_probability", (draw < F.col("mix_probability")).alias("mix_sampled"))
+    found = marked.join(weights, keys, "left").withColumn("_due", due)
+    found = found.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.greatest(F.ceil("_due"), F.lit(1)).cast("int"))))
+    found = found.withColumn("mix_probability", F.least(F.col("_due") - F.col("mix_copy") + 1, F.lit(1.0)))
+    return found.select(*docs.columns, "mix_tokens", "mix_copy", "mix_probability", (draw < F.col("mix_probability")).alias("mix_sampled"))
