@@ -168,6 +168,19 @@ def test_rare_source_repeats_and_thins_out_no_other(spark):
     assert half.count() == 4001 and abs(half.where("mix_sampled").count() - 2000) < 150
 
 
+def test_contradicting_targets_come_as_close_as_they_can(spark):
+    rows = [(i, "one two three", *(("a", "en") if i % 3 else ("b", "fr"))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    sources = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, target double")
+    langs = spark.createDataFrame([("en", 0.8), ("fr", 0.2)], "lang string, target double")
+    mixed = mixing.mix(docs, {"source": F.col("source"), "lang": F.col("lang")}, targets={"source": sources, "lang": langs})
+    due = {r.source: r.due for r in mixed.groupBy("source").agg(F.sum("mix_probability").alias("due")).collect()}
+    # Shares in proportion to the geometric means of both targets: 0.4 ** 0.5 to 0.1 ** 0.5.
+    assert np.allclose([due["a"], due["b"]], [200, 100], atol=0.1)
+    gaps = mixed.first().mix_gaps
+    assert np.allclose([gaps["source"], gaps["lang"]], [1 / 2 - 1 / 3, 0.8 - 2 / 3], atol=1e-3)
+
+
 def test_toxicity_holds_on_unseen_misspellings(spark):
     # The insults are invented words.
     rng = random.Random(9)

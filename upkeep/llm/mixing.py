@@ -35,14 +35,19 @@ def tempered_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return sums.crossJoin(F.broadcast(sums.agg(F.sum("target").alias("_all")))).select(margin, (F.col("target") / F.col("_all")).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch) -> DataFrame:
-    """``cells`` with a ``weight`` whose sums over each margin have the shares in ``targets``.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch) -> tuple[DataFrame, dict[str, float]]:
+    """``cells`` with a ``weight`` whose sums over each margin have the shares in ``targets``, and each margin's gap.
 
     ``cells`` has the margins and positive ``tokens``; each target table has the
     margin and ``target``.  Target values without cells are ignored and the rest
-    keeps its proportions; cells without a target get weight 0.  Where empty
-    combinations make the targets contradict each other, no weights can meet them
-    and the function raises an error.
+    keeps its proportions; cells without a target get weight 0.
+
+    Where empty combinations make the targets contradict each other, full scaling
+    goes round in circles.  Once a sweep no longer halves the error, all margins
+    are scaled at once, each by its root: that approaches the weights with the
+    least summed Kullback-Leibler divergence from the targets, which are the
+    targets themselves if they can be met.  A margin's gap is the share of its
+    target that the weights miss.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     shares = {}
@@ -52,26 +57,38 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch) -> D
         shares[margin] = scratch.save(target.select(margin, (F.col("target") / mass * float(total)).alias("target")), "targets")
 
     # The weight of a cell is its tokens times one factor per margin, so only the short factor tables change.
-    factors = {m: scratch.save(share.select(m, F.lit(1.0).alias(f"_f{m}")), "factors") for m, share in shares.items()}
+    factors = {m: scratch.save(share.select(m, F.lit(1.0).alias(f"_f{m}"), F.lit(1.0).alias("_scale")), "factors") for m, share in shares.items()}
 
     def weighted() -> DataFrame:
         found, weight = cells, F.col("tokens").cast("double")
         for m, factor in factors.items():
-            found, weight = found.join(factor, m, "left"), weight * F.coalesce(f"_f{m}", F.lit(0.0))
+            found, weight = found.join(factor.drop("_scale"), m, "left"), weight * F.coalesce(f"_f{m}", F.lit(0.0))
         return found.withColumn("weight", weight).select(*cells.columns, "weight")
 
+    together, last = False, float("inf")
     for _ in range(MAX_SWEEPS):
-        change = 0.0
+        error, moved, new = 0.0, 0.0, {}
         for m, share in shares.items():
-            scale = F.coalesce(F.try_divide("target", "_sum"), F.lit(0.0))
             sums = weighted().groupBy(m).agg(F.sum("weight").alias("_sum")).join(share, m)
-            new = factors[m].join(sums, m, "left").select(m, (F.col(f"_f{m}") * F.coalesce(scale, F.lit(0.0))).alias(f"_f{m}"), scale.alias("_scale"))
-            new = scratch.save(new, "factors")
-            change = max(change, new.agg(F.max(F.abs(F.col("_scale") - 1))).first()[0] or 0.0)
-            factors[m] = new.drop("_scale")
-        if change < TOLERANCE:
-            return scratch.save(weighted(), "weights")
-    raise RuntimeError(f"the margins did not settle in {MAX_SWEEPS} sweeps")
+            sums = sums.select(m, F.when(F.col("_sum") > 0, F.col("target") / F.col("_sum")).otherwise(1.0).alias("_new"))
+            factor = F.col(f"_f{m}") * F.pow("_new", F.lit(1 / len(shares) if together else 1.0))
+            change = F.abs(F.try_divide("_new", "_scale") - 1).alias("_change")
+            new[m] = scratch.save(factors[m].join(sums, m).select(m, factor.alias(f"_f{m}"), F.col("_new").alias("_scale"), change), "factors")
+            off, change = new[m].agg(F.max(F.abs(F.col("_scale") - 1)), F.max("_change")).first()
+            error, moved = max(error, off or 0.0), max(moved, change or 0.0)
+            if not together:
+                factors[m] = new[m].drop("_change")
+        factors |= {m: table.drop("_change") for m, table in new.items()}
+        if error < TOLERANCE or together and moved < TOLERANCE:
+            break
+        together, last = together or error > last / 2, error
+
+    weights = scratch.save(weighted(), "weights")
+    reached, gaps = weights.agg(F.sum("weight")).first()[0] or 1.0, {}
+    for m, share in shares.items():
+        sums = weights.groupBy(m).agg(F.sum("weight").alias("_sum")).join(share, m)
+        gaps[m] = sums.agg(F.sum(F.greatest(F.col("target") / float(total) - F.col("_sum") / reached, F.lit(0.0)))).first()[0] or 0.0
+    return weights, gaps
 
 
 def mix(
@@ -82,7 +99,7 @@ def mix(
     seed: int = 1,
     tokens: int | None = None,
 ) -> DataFrame:
-    """All columns of ``docs`` with ``mix_tokens``, ``mix_copy``, ``mix_probability`` and ``mix_sampled``.
+    """All columns of ``docs`` with ``mix_tokens``, ``mix_copy``, ``mix_probability``, ``mix_sampled`` and ``mix_gaps``.
 
     ``margins`` names the margins and their expressions.  Each has a target table
     in ``targets`` (columns: the margin's name, ``target``) or a power in
@@ -94,12 +111,14 @@ def mix(
     row.  A row is sampled when a number drawn from its ``doc_id`` lies below its
     probability, so reruns choose alike and documents with one id go together.
     Null margin values form a group of their own.  Texts without words have
-    probability 0.
+    probability 0.  Where the targets contradict each other, the sample comes as
+    close as it can; ``mix_gaps`` has the share of each margin's target that it
+    misses, the same in every row.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     named = [F.coalesce(e.cast("string"), F.lit(NONE)).alias(f"_m_{m}") for m, e in margins.items()]
     keys = [f"_m_{m}" for m in margins]
-    added = ("mix_tokens", "mix_copy", "mix_probability", "mix_sampled")
+    added = ("mix_tokens", "mix_copy", "mix_probability", "mix_sampled", "mix_gaps")
     docs = docs.drop(*added)
     marked = docs.select("*", *named, F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("mix_tokens"))
     cells = scratch.save(marked.where("mix_tokens > 0").groupBy(*keys).agg(F.sum("mix_tokens").alias("tokens")), "cells")
@@ -110,7 +129,7 @@ def mix(
             goals[key] = tempered_shares(cells, key, (powers or {}).get(margin, 1.0))
         else:
             goals[key] = given.select(F.coalesce(F.col(margin).cast("string"), F.lit(NONE)).alias(key), F.col("target").cast("double").alias("target"))
-    weights = rake(cells, goals, scratch)
+    weights, gaps = rake(cells, goals, scratch)
     reached = weights.agg(F.sum("weight")).first()[0] or 1.0
     size = cells.agg(F.sum("tokens")).first()[0] if tokens is None else tokens
     # Rounding keeps a scale of 1 from giving a second row with a probability of next to nothing.
@@ -120,4 +139,6 @@ def mix(
     found = marked.join(weights, keys, "left").withColumn("_due", due)
     found = found.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.greatest(F.ceil("_due"), F.lit(1)).cast("int"))))
     found = found.withColumn("mix_probability", F.least(F.col("_due") - F.col("mix_copy") + 1, F.lit(1.0)))
-    return found.select(*docs.columns, "mix_tokens", "mix_copy", "mix_probability", (draw < F.col("mix_probability")).alias("mix_sampled"))
+    missed = F.create_map(*[F.lit(x) for m, key in zip(margins, keys) for x in (m, float(gaps[key]))]).alias("mix_gaps")
+    sampled = (draw < F.col("mix_probability")).alias("mix_sampled")
+    return found.select(*docs.columns, "mix_tokens", "mix_copy", "mix_probability", sampled, missed)

@@ -77,7 +77,7 @@ def mixing_margins() -> dict[str, Column]:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies of every document and their sampling probability under tempered source, language and topic shares."""
     mixed = mixing.mix(read_table(spark, tables_dir, "documents"), mixing_margins(), MIX_POWERS)
-    return mixed.select("doc_id", "source", "lang", "mix_tokens", "mix_copy", "mix_probability", "mix_sampled")
+    return mixed.select("doc_id", "source", "lang", "mix_tokens", "mix_copy", "mix_probability", "mix_sampled", "mix_gaps")
 
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
