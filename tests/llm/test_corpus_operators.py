@@ -251,3 +251,14 @@ def test_url_verdicts(spark):
     assert (found[2].rule, found[2].verdict) == ("good.org/es/", "block")
     assert [found[i].verdict for i in (3, 4, 5, 6, 7)] == ["allow", "block", "block", "allow", "allow"]
     assert found[6].host == found[7].path == "" and found[4].rule is None
+
+
+def verdicts(spark, pages):
+    rules = url_filter.rule_table(spark, [("org/", "allow"), ("wares.biz/", "block")])
+    judged = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules, r"casino")
+    return {r.page_id: r.verdict for r in judged.collect()}
+
+
+def test_hosts_without_pages_start_distrust(spark):
+    links = ["http://casino.net/", "//Shop.wares.biz/x", "http://plain.net/"]
+    assert verdicts(spark, [(i, f"http://h{i}.net/", f'<a href="{link}">') for i, link in enumerate(links)]) == {0: "block", 1: "block", 2: "allow"}

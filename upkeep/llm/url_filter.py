@@ -63,7 +63,6 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def spread(links: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
     """``node, trust, distrust`` after ``STEPS`` steps from the seeds' shares of either."""
-    links = scratch.save(links, "links")
     leaving = links.groupBy("a").agg(F.sum("n").alias("leaving"))
     entering = links.groupBy("b").agg(F.sum("n").alias("entering"))
     shares = links.join(leaving, "a").join(entering, "b")
@@ -91,13 +90,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_names: str) -> DataFr
     path starts the url's path decides; ties go to the greater rule text.  Other
     urls get their host's verdict from the link graph.  Hosts that a rule allows as
     a whole are trusted; hosts whose name matches the pattern ``blocked_names`` and
-    hosts that a rule blocks as a whole are blocked.  Null urls and urls without
+    hosts that a rule blocks as a whole are blocked; both also hold for hosts that
+    are only linked to and have no page.  Null urls and urls without
     ``://`` have an empty host, which no rule fits and nothing links to: they pass.
     Null pages have no links.  Every row of ``pages`` gives one row.
     """
     scratch = Scratch(pages.sparkSession, "urls")
     pages = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), "html")
-    hosts = scratch.save(pages.select("host").distinct(), "hosts")
+    links = scratch.save(host_links(pages.select("host", "html")), "links")
+    linked = links.where("NOT startswith(b, '/')").select(F.col("b").alias("host"))
+    hosts = scratch.save(pages.select("host").union(linked).distinct(), "hosts")
     fitting = scratch.save(host_rules(hosts, rules), "rules")
 
     whole = F.filter("rules", lambda r: r["path"] == "/")
@@ -106,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_names: str) -> DataFr
     seeds = hosts.join(fitting, "host", "left").select(F.col("host").alias("node"), trusted.cast("double").alias("t"), blocked.cast("double").alias("d"))
     t, d = seeds.agg(F.sum("t"), F.sum("d")).first()
     seeds = seeds.select("node", (F.col("t") / (t or 1.0)).alias("trust"), (F.col("d") / (d or 1.0)).alias("distrust"))
-    state = spread(host_links(pages.select("host", "html")), seeds, scratch)
+    state = spread(links, seeds, scratch)
 
     known = hosts.join(fitting, "host", "left").join(state.withColumnRenamed("node", "host"), "host", "left")
     known = scratch.save(known.na.fill(0.0, ["trust", "distrust"]), "verdicts")
