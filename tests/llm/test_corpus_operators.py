@@ -262,3 +262,8 @@ def verdicts(spark, pages):
 def test_hosts_without_pages_start_distrust(spark):
     links = ["http://casino.net/", "//Shop.wares.biz/x", "http://plain.net/"]
     assert verdicts(spark, [(i, f"http://h{i}.net/", f'<a href="{link}">') for i, link in enumerate(links)]) == {0: "block", 1: "block", 2: "allow"}
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(30)] + [(30, "http://h30.net/", '<a href="http://casino.net/">')]
+    assert set(verdicts(spark, pages).values()) == {"block"}

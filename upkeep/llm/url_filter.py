@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from upkeep.llm.scratch import Scratch
 
-STEPS = 12
 STEPS_PER_JOB = 4
+TOLERANCE = 1e-4
 DAMPING = 0.85
 MARGIN = 2.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -62,7 +62,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """``node, trust, distrust`` after ``STEPS`` steps from the seeds' shares of either."""
+    """``node, trust, distrust`` spread from the seeds' shares of either.
+
+    The walks end when they reach no further node and ``STEPS_PER_JOB`` steps
+    change all values together by less than ``TOLERANCE``.
+    """
     leaving = links.groupBy("a").agg(F.sum("n").alias("leaving"))
     entering = links.groupBy("b").agg(F.sum("n").alias("entering"))
     shares = links.join(leaving, "a").join(entering, "b")
@@ -72,15 +76,21 @@ def spread(links: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
     edges = along.union(against).groupBy("node", "to").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     edges, start = scratch.save(edges, "edges"), scratch.save(seeds, "seeds")
     again = start.select("node", ((1 - DAMPING) * F.col("trust")).alias("trust"), ((1 - DAMPING) * F.col("distrust")).alias("distrust"))
-    state = start
-    for step in range(1, STEPS + 1):
-        moved = edges.join(state, "node").select(
-            F.col("to").alias("node"), (DAMPING * F.col("trust") * F.col("good")).alias("trust"), (DAMPING * F.col("distrust") * F.col("bad")).alias("distrust")
-        )
-        state = moved.union(again).groupBy("node").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % STEPS_PER_JOB == 0 or step == STEPS:
-            state = scratch.save(state, "state")
-    return state
+    # From this start trust and distrust only grow, so the growth of their sum is the summed change.
+    state, saved, before = again, None, None
+    while True:
+        for _ in range(STEPS_PER_JOB):
+            moved = edges.join(state, "node").select(
+                F.col("to").alias("node"), (DAMPING * F.col("trust") * F.col("good")).alias("trust"), (DAMPING * F.col("distrust") * F.col("bad")).alias("distrust")
+            )
+            state = moved.union(again).groupBy("node").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        state = scratch.save(state, "state")
+        now = state.agg(F.count_if(F.col("trust") > 0), F.count_if(F.col("distrust") > 0), F.coalesce(F.sum(F.col("trust") + F.col("distrust")), F.lit(0.0))).first()
+        if saved is not None:
+            scratch.drop(saved)
+        if before and now[:2] == before[:2] and now[2] - before[2] < TOLERANCE:
+            return state
+        saved, before = state, now
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, blocked_names: str) -> DataFrame:
