@@ -61,6 +61,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert minhash_forest.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_links_in_a_crowd_of_like_documents_are_found(spark):
+    rng = random.Random(13)
+    template = prose(rng, 190, "abcdefghijklm")
+    rows = []
+    for i in range(400):
+        if i % 2 == 0:
+            shared = prose(rng, 3, "nopqrstuvwxyz")
+        rows.append((i, f"{template} {shared} {prose(rng, 23, 'nopqrstuvwxyz')}", "x"))  # pairs are 0.81 alike, all others 0.78
+    found = minhash_forest.near_duplicates(spark.createDataFrame(rows, DOCS), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(700, 16))

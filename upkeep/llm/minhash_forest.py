@@ -10,7 +10,13 @@ candidate is confirmed on the full shingle sets.
 The orders are read twice.  The first time each document brings its best
 candidate per order, which ties most groups together; the second time all
 candidates count that would join two groups.  So the candidates of a large group
-grow with its members, and no link between groups is lost.
+grow with its members.
+
+Both readings look at a few neighbours only.  What they leave is searched in full:
+documents whose keys in some order start with the same ``RUN_DEPTH`` values form a
+run, and all pairs of a run that lie in different groups are compared.  A link of
+similarity s shares no run with probability ``(1 - s**RUN_DEPTH)**TREES``, 1e-5 at
+0.8.  The comparisons grow with the square of a run's groups, not of its documents.
 
 Documents with equal sets are one node from the start, so large groups of copies
 cost one row each.  The orders are range-partitioned with the document id as tie
@@ -36,6 +42,8 @@ TREES = 16
 DEPTH = 12
 HASHES = TREES * DEPTH
 WINDOW = 12
+RUN_DEPTH = 3
+BLOCK = 2048  # longer runs are compared block by block, each pair of blocks by itself
 SHINGLE_BITS = np.uint64(12)  # a slice holds at most 2**12 texts; the other 52 bits tell shingles apart
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -219,6 +227,30 @@ def _border(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float], best
         yield from _neighbours(trees, sketches, ids, homes, 0, bounds, best)
 
 
+def _run_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs of different groups among all rows with the same ``cell``, which follow each other."""
+    tail = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, HASHES // 8)
+        rows = [np.asarray(batch.column(0)), np.asarray(batch.column(1)), sketches, np.asarray(batch.column(3)), np.asarray(batch.column(4))]
+        if tail is not None:
+            rows = [np.concatenate([x, y]) for x, y in zip(tail, rows)]
+        cells, sides, sketches, ids, homes = rows
+        later, k = np.arange(len(cells) - batch.num_rows, len(cells)), 1
+        while len(later):
+            later = later[later >= k]
+            later = later[cells[later] == cells[later - k]]
+            apart = later[(homes[later] != homes[later - k]) & (sides[later] != sides[later - k])]
+            agree = _agreement(sketches[apart], sketches[apart - k])
+            near = agree >= least
+            if near.any():
+                yield _close(ids[apart[near]], ids[apart[near] - k], agree[near])
+            k += 1
+        tail = [x[cells == cells[-1]] for x in rows]
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """doc_id and the whole shingle set as sorted 64-bit values."""
     for batch in batches:
@@ -256,6 +288,20 @@ def _candidates(nodes: DataFrame, percent: int, best: bool, scratch: Scratch) ->
     return pairs.groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 
+def _rest(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``a, b``: all pairs of different ``home`` that share a run and agree closely enough."""
+    rows = nodes.select("node", "mins", "home").mapInArrow(_tree_rows, "tree int, key binary, sketch binary, doc_id long, home long")
+    rows = scratch.save(rows.select(F.xxhash64("tree", F.substring("key", 1, 2 * RUN_DEPTH)).alias("run"), "sketch", "doc_id", "home"), "runs")
+    runs = rows.groupBy("run").agg(F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")).where("low != high")
+    rows = rows.join(runs.select("run", F.ceil(F.col("n") / BLOCK).alias("blocks")), "run")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64("run", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
+    side = F.when(F.col("block") == F.col("other"), F.col("doc_id")).otherwise(F.col("block")).alias("side")
+    cells = rows.select(cell, side, "sketch", "doc_id", "home").repartition("cell").sortWithinPartitions("cell")
+    least = agreement_bounds(percent / 100)[0]
+    return cells.mapInArrow(partial(_run_pairs, least=least), "a long, b long, agree int").select("a", "b").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """The candidates whose full shingle sets are similar enough."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -293,8 +339,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     homes = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("home", F.coalesce("component_id", "node"))
     more = _candidates(homes, percent, False, scratch).select("a", "b").join(best, ["a", "b"], "left_anti")
-    more = _confirmed(scratch.save(more, "candidates"), texts, shingle_words, percent, scratch)
-    groups = connected_components(more.union(groups.select("id", "component_id")), scratch)
+    more = scratch.save(more, "candidates")
+    links = _confirmed(more, texts, shingle_words, percent, scratch)
+    groups = scratch.save(connected_components(links.union(groups.select("id", "component_id")), scratch), "groups")
+
+    homes = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("home", F.coalesce("component_id", "node"))
+    rest = _rest(homes, percent, scratch).join(best.union(more), ["a", "b"], "left_anti")
+    links = _confirmed(scratch.save(rest, "candidates"), texts, shingle_words, percent, scratch)
+    groups = connected_components(links.union(groups.select("id", "component_id")), scratch)
 
     node_groups = nodes.select("set_key", "n_shingles", "node").join(groups.withColumnRenamed("id", "node"), "node", "left")
     node_groups = node_groups.select("set_key", "n_shingles", F.coalesce("component_id", "node").alias("component_id"))
