@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, mixing, piece_codec, projection_links, toxicity, url_filter, winnowing
+from upkeep.llm import (
+    language_id,
+    lattice_lm,
+    license_scan,
+    line_runs,
+    minhash_forest,
+    mixing,
+    periodic_runs,
+    piece_codec,
+    projection_links,
+    spelling_variants,
+    toxicity,
+    url_filter,
+    winnowing,
+)
 from upkeep.sources.tables import read_table
 
 
@@ -92,3 +106,45 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return projection_links.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with the most periods, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("share"), -r["start"], -r["period"], r.alias("run")))
+    top = F.array_max(ranked)["run"]
+    listed = F.concat_ws("", F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))))
+    return found.select("*", top.alias("top"), listed.alias("listed")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("top.start").alias("start"),
+        F.col("top.length").alias("length"),
+        F.col("top.period").alias("period"),
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("collapsed", F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def usual_spellings(docs: DataFrame) -> DataFrame:
+    """The usual form of every longer word that occurs in the texts more than once."""
+    found = spelling_variants.spelling_variants(spelling_variants.word_counts(docs))
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    found = license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+    named, first = F.col("phrases.label"), F.col("phrases.first")
+    labels = F.array_union(named, F.col("notices.label"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(first).alias("first_word"),
+        F.array_max(first).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"),
+        "notices",
+    )
