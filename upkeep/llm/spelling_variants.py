@@ -37,7 +37,7 @@ TOP_GROUPS = 4
 #: Words of one node that one task stores, and that it looks up.
 BLOCK_WORDS = 100_000
 #: Trie nodes with at most this many words are leaves.
-LEAF_WORDS = 24
+LEAF_WORDS = 128
 _LOOKUPS = 4096
 
 
@@ -79,24 +79,32 @@ def one_edit_apart(a: str, b: str) -> bool:
     return len(a) + 1 == len(b) and a[at:] == b[at + 1 :]
 
 
+def _unary(counts: np.ndarray) -> np.ndarray:
+    """Two integers per word with a bit for each of the first four letters of every group; bits differ at most as often as counts."""
+    bits = (np.uint64(1) << np.minimum(counts, 4).astype(np.uint64)) - np.uint64(1)
+    places = np.arange(0, 64, 4, dtype=np.uint64)
+    return np.stack([(bits[:, :16] << places).sum(1, dtype=np.uint64), (bits[:, 16:] << places).sum(1, dtype=np.uint64)])
+
+
 def _search(stored: np.ndarray, looked_up: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (row of ``looked_up``, row of ``stored``) whose letter counts differ by one surplus and one deficit at most."""
+    """Pairs (row of ``looked_up``, row of ``stored``) that may differ by one surplus and one deficit at most; none of those is left out."""
     levels = np.argsort(-stored.astype(np.float32).var(axis=0), kind="stable")
     stored, looked_up = stored[:, levels], looked_up[:, levels]
     order = np.lexsort(stored.T[::-1])
     stored = np.ascontiguousarray(stored[order])
+    (low, high), (own_low, own_high) = _unary(stored), _unary(looked_up)
     for first in range(0, len(looked_up), _LOOKUPS):
         rows = np.arange(first, min(first + _LOOKUPS, len(looked_up)))
         # A branch: its words lo..hi, its level, and the rows that reach it with what they have spent.
         branches = [(0, len(stored), 0, rows, np.zeros((2, len(rows)), bool))]
         while branches:
             lo, hi, level, rows, spent = branches.pop()
-            if hi - lo <= LEAF_WORDS or level == GROUPS:
-                change = (stored[None, lo:hi, level:] - looked_up[rows, None, level:]).astype(np.int8)
-                more, less = (np.where(change > 0, change, 0).sum(2, dtype=np.int64), np.where(change < 0, change, 0).sum(2, dtype=np.int64))
-                row, leaf = np.nonzero((more + spent[0][:, None] <= 1) & (spent[1][:, None] - less <= 1))
-                if len(row):
-                    yield rows[row], order[lo + leaf]
+            if level == GROUPS or hi - lo <= LEAF_WORDS:
+                for at in range(lo, hi, LEAF_WORDS):
+                    end = min(at + LEAF_WORDS, hi)
+                    change = np.bitwise_count(own_low[rows, None] ^ low[at:end]) + np.bitwise_count(own_high[rows, None] ^ high[at:end])
+                    row, leaf = np.nonzero(change <= 2)
+                    yield rows[row], order[at + leaf]
                 continue
             counts = stored[lo:hi, level]
             bounds = np.append(np.flatnonzero(np.append(True, counts[1:] != counts[:-1])), hi - lo)
@@ -109,6 +117,29 @@ def _search(stored: np.ndarray, looked_up: np.ndarray) -> Iterator[tuple[np.ndar
                     branches.append((lo + a, lo + b, level + 1, rows[fits], now))
 
 
+def _halves(words: list[str]) -> np.ndarray:
+    """Length, and hashes of the first and last letters that an edit elsewhere leaves alone.
+
+    With the longer of two near words ``n`` long, either the first or the last
+    ``(n - 1) // 2`` letters agree.  The first two hashes are for partners no
+    longer than the word, the others for partners with one letter more.
+    """
+    found = []
+    for w in words:
+        n = len(w)
+        k, m = (n - 1) // 2, n // 2
+        found.append((n, hash(w[:k]), hash(w[n - k :]), hash(w[:m]), hash(w[n - m :])))
+    return np.array(found, np.int64).reshape(-1, 5).T
+
+
+def _may_be_near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which columns of two :func:`_halves` tables can be one edit apart."""
+    longer = a[0] - b[0]
+    first = np.where(longer < 0, a[3], a[1]) == np.where(longer > 0, b[3], b[1])
+    last = np.where(longer < 0, a[4], a[2]) == np.where(longer > 0, b[4], b[2])
+    return (first | last) & (np.abs(longer) <= 1)
+
+
 def _near_pairs(block: pa.Table) -> pa.Table:
     """Both directions of all near pairs between a block's stored words and those looked up."""
     at_home = np.asarray(block["stored"])
@@ -118,8 +149,10 @@ def _near_pairs(block: pa.Table) -> pa.Table:
     same_node = np.asarray(parts[1]["same_node"])
     found: list[tuple[int, int]] = []
     if stored and looked_up:
+        stored_halves, own_halves = _halves(stored), _halves(looked_up)
         for rows, leaves in _search(_letter_counts(stored), _letter_counts(looked_up)):
-            for i, j in zip(rows.tolist(), leaves.tolist()):
+            near = _may_be_near(own_halves[:, rows], stored_halves[:, leaves])
+            for i, j in zip(rows[near].tolist(), leaves[near].tolist()):
                 # Words of one node meet in both orders; one of them counts.
                 if (not same_node[i] or looked_up[i] < stored[j]) and one_edit_apart(looked_up[i], stored[j]):
                     found.append((i, j))
