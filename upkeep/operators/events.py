@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.numbers import epoch_seconds, machine_id, month_of
 from ..functions.tokens import field, strip_ws
 from ..operators.scan import Running, running
 from ..operators.trace import data_lines
+from ..sources.keyed_table import BUCKETS, KeyedTable
 
 EVENT_COLUMNS = [
     "event_id",
@@ -85,6 +87,41 @@ def apply_event_corrections(events: DataFrame, corrections: DataFrame) -> DataFr
     return out
 
 
+STORED_EVENT = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("node_id", T.LongType()),
+    T.StructField("event_type", T.IntegerType()),
+    T.StructField("start_s", T.DoubleType()),
+    T.StructField("end_s", T.DoubleType()),
+    T.StructField("end_reason", T.StringType()),
+    T.StructField("corrected", T.BooleanType()),
+    T.StructField("corrected_at", T.TimestampType()),
+    T.StructField("correction_id", T.LongType()),
+    T.StructField("deleted", T.BooleanType()),
+])
+
+
+def event_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedTable:
+    """The stored event table under ``path``: one row per event, its latest correction in force."""
+    return KeyedTable(spark, path, STORED_EVENT, ["event_id"], order=("corrected_at", "correction_id"), removed="deleted", buckets=buckets)
+
+
+def merge_events(table: KeyedTable, events: DataFrame) -> int:
+    """Add delivered events to a stored event table; copies count once and corrected events stay corrected."""
+    never = [F.lit(None).cast(STORED_EVENT[c].dataType).alias(c) for c in ("corrected_at", "correction_id")]
+    return table.merge(events.select("event_id", *VALUE_COLUMNS, F.lit(False).alias("corrected"), *never, F.lit(False).alias("deleted")))
+
+
+def merge_corrections(table: KeyedTable, corrections: DataFrame) -> int:
+    """Apply corrections to a stored event table in place.
+
+    Per event the latest correction holds, whatever order they are merged in;
+    merging the same ones again changes nothing.
+    """
+    c = normalized_corrections(corrections)
+    return table.merge(c.select("event_id", *VALUE_COLUMNS, F.lit(True).alias("corrected"), "corrected_at", "correction_id", (F.col("action") == "delete").alias("deleted")))
+
+
 def _utc_timestamp(moment: str | dt.datetime) -> Column:
     """A moment without an offset is read as UTC, whatever the session's time zone."""
     when = dt.datetime.fromisoformat(str(moment))

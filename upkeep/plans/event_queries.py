@@ -12,9 +12,10 @@ from ..operators import concurrency as cc
 from ..operators import events as ev
 from ..operators import intervals as iv
 from ..operators import rollups as ru
+from ..operators.trace import trace_ingest
 from ..session import work_path
-from ..sources.tables import read_table, trace_lines
-from .jobs import write_table
+from ..sources.tables import TRACE_TABLES, read_table, trace_lines
+from .jobs import unified_archive_job, write_table
 
 AS_OF_DEFAULT = "2022-06-30 00:00:00"
 WINDOW_FROM_S = 1640995200.0
@@ -47,7 +48,19 @@ def event_dedup_query(spark: SparkSession, d: str) -> DataFrame:
 
 
 def apply_event_corrections_query(spark: SparkSession, d: str) -> DataFrame:
-    return ev.apply_event_corrections(_events(spark, d), _corrections(spark, d))
+    """The stored event table after all corrections were merged into it."""
+    table = ev.event_table(spark, work_path(spark, "event-table"), buckets=spark.sparkContext.defaultParallelism)
+    ev.merge_events(table, _events(spark, d))
+    ev.merge_corrections(table, _corrections(spark, d))
+    return table.read().select("event_id", *ev.VALUE_COLUMNS, "corrected")
+
+
+def unified_event_archive_query(spark: SparkSession, d: str) -> DataFrame:
+    """Clean events of both text traces and the corrected typed events, stored beside a quarantine table."""
+    typed = ev.apply_event_corrections(_events(spark, d), _corrections(spark, d))
+    numeric, hosts = (trace_ingest(trace_lines(spark, d, (t,))) for t in TRACE_TABLES)
+    events, _ = unified_archive_job(numeric, hosts, typed, _catalog(spark, d), work_path(spark, "event-archive"))
+    return events
 
 
 def events_as_of_query(spark: SparkSession, d: str) -> DataFrame:

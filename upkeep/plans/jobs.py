@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.archive import archive_candidates, archive_events, quarantined_events
 from ..operators.profile import (
     MIN_AVG_S,
     MIN_DAYS,
@@ -135,3 +136,16 @@ def trace_ingest_job(lines: DataFrame, events: str, quarantine: str) -> tuple[Da
     ``lines`` has source_table, trace_file, line_no and value.  Returns both stored tables.
     """
     return write_table(trace_ingest(lines), events), write_table(quarantine_lines(lines), quarantine)
+
+
+def unified_archive_job(numeric: DataFrame, hosts: DataFrame, typed: DataFrame, catalog: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Store the unified events of all sources, and every row that is not among them with its source and reason.
+
+    ``numeric`` and ``hosts`` are ingested text events, ``typed`` corrected events.
+    Their rows are parsed and matched once; ``output/rows`` keeps them with what
+    became of each, so an archived event can be traced back.  The source rows of
+    ``output/events`` and the rows of ``output/quarantine`` add up to the input.
+    Returns both stored tables.
+    """
+    rows = write_table(archive_candidates(numeric, hosts, typed, catalog), f"{output}/rows")
+    return write_table(archive_events(rows, catalog), f"{output}/events"), write_table(quarantined_events(rows), f"{output}/quarantine")

@@ -28,8 +28,11 @@ WHOLE_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of all files under ``path``, subfolders included; column ``value``."""
-    return spark.read.schema(TEXT_SCHEMA).option("recursiveFileLookup", True).text(path)
+    """All lines of all files under ``path``, subfolders included; column ``value``.
+
+    Files and folders named ``_*`` or ``.*`` are skipped, those that a pattern matches too.
+    """
+    return spark.read.schema(TEXT_SCHEMA).option("recursiveFileLookup", True).text(visible_paths(spark, path))
 
 
 def split_numbered(files: DataFrame, file_col="trace_file", keep=()) -> DataFrame:
@@ -90,6 +93,18 @@ def hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def visible_paths(spark: SparkSession, path: str) -> list[str]:
+    """What a pattern matches without hidden files and folders; a plain path stands for itself."""
+    if not any(c in path for c in "*?[{"):
+        return [path]
+    fs, jpath = hadoop_fs(spark, path)
+    found = [s.getPath() for s in fs.globStatus(jpath) or []]
+    found = [p.toString() for p in found if not p.getName().startswith(("_", "."))]
+    if not found:
+        raise FileNotFoundError(f"no input matches {path}")
+    return found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))

@@ -6,34 +6,37 @@ returns the current result table.  State lives in the checkpoint, so a stopped
 run started again with the same paths resumes without loss or duplication.
 
 * :func:`uptime_stream` and :func:`availability_stream` keep running
-  per-machine aggregates of a text trace (update mode, one state row per
-  machine).
+  per-machine aggregates of a text trace and merge the machines that changed
+  into a stored table with one row per machine.
+* :func:`node_state_stream` merges each machine's latest event into such a table.
 * :func:`windowed_uptime_stream` and :func:`flapping_alert_stream` aggregate
-  typed events per machine and hourly window.  A row counts only when it was
-  logged at most one day after its window ended, a rule that reads only the
-  row; an optional watermark on the window's deadline bounds the state when
-  rows arrive roughly in logging order.
-* :func:`node_state_stream` upserts each machine's latest event.
+  typed events per machine and hourly window, and write each window once, when
+  it is closed.  A row counts only when it was logged at most one day after its
+  window ended, a rule that reads only the row.
 * :func:`incremental_trace_ingest` turns delivered trace files into the typed
   event table with Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import seconds_to_timestamp
 from ..operators.profile import MIN_AVG_S, MIN_DAYS, qualifies
 from ..operators.trace import lenient_up_lines, quarantine_lines, strict_up_intervals, trace_ingest
-from ..sources.text import EXPORTED_SCHEMA, numbered_exported_lines
-from .sinks import changelog_writer, latest_rows
+from ..sources.text import EXPORTED_SCHEMA, numbered_exported_lines, path_exists
+from ..sources.keyed_table import KeyedTable, merge_batches
 
 WINDOW_S = 3600
 ALLOWED_LATENESS_S = 86400
-# A watermark delay that loses no countable row when rows arrive in logged_at
-# order: a window's deadline is at most 25 hours after any earlier row's.
-IN_ORDER_WATERMARK_DELAY = "26 hours"
+# How long to wait for rows of a window when they may arrive in any order: until the input is declared complete.
+ANY_ORDER = "36500 days"
+# When rows arrive in logged_at order, a window's deadline is at most 25 hours after any earlier row's.
+LOGGED_ORDER = "26 hours"
+END_OF_INPUT = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -48,8 +51,9 @@ def uptime_stream(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
     iv = strict_up_intervals(lines)
     duration = F.col("end_s").cast("long") - F.col("start_s").cast("long")
     agg = iv.groupBy("machine_id").agg(F.sum(duration).alias("total_uptime_s"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(lines.sparkSession, target, ["machine_id"], agg.schema)
+    table = KeyedTable(lines.sparkSession, target, agg.schema, ["machine_id"])
+    _run(agg.writeStream.outputMode("update").foreachBatch(merge_batches(table)), checkpoint)
+    return table.read()
 
 
 def availability_stream(
@@ -73,84 +77,83 @@ def availability_stream(
     )
     prof = agg.withColumn("avg_s_per_day", avg.cast("double"))
     prof = prof.withColumn("qualifies", qualifies(min_days, min_avg_s))
-    _run(prof.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(lines.sparkSession, target, ["machine"], prof.schema)
+    table = KeyedTable(lines.sparkSession, target, prof.schema, ["machine"])
+    _run(prof.writeStream.outputMode("update").foreachBatch(merge_batches(table)), checkpoint)
+    return table.read()
+
 
+def _deadlines(spark: SparkSession, checkpoint: str, rows: list) -> str:
+    """Add deadlines of no event to the folder beside ``checkpoint`` that the windowed streams also read."""
+    folder = checkpoint.rstrip("/") + "-end"
+    if rows or not path_exists(spark, folder):
+        spark.createDataFrame(rows, "deadline timestamp").coalesce(1).write.mode("append").parquet(folder)
+    return folder
 
-def _windowed(events: DataFrame, watermark_delay: str | None) -> DataFrame:
-    """Events with their hourly window and deadline, the lateness rule applied, copies dropped.
 
-    The rule (logged_at <= window end + 1 day) reads only the row, so the
-    result does not depend on arrival order.  Without ``watermark_delay`` the
-    stream keeps every event id and window in its state and is exact for any
-    arrival order.  With a delay (for collectors delivering roughly in
-    logged_at order) Spark drops the state of a window once the watermark on
-    its deadline passes, and rows arriving later than the delay are dropped.
+def _closed_windows(events: DataFrame, aggregates: list[Column], checkpoint: str, delay: str) -> DataFrame:
+    """Aggregates per machine and hourly window, each given once, when the watermark passes the window's deadline.
+
+    Copies of an event count once.  Rows logged after the deadline, a day after the
+    window's end, are left out.
     """
     w = F.floor(F.col("start_s") / WINDOW_S) * WINDOW_S
-    deadline = w + WINDOW_S + ALLOWED_LATENESS_S
-    df = events.withColumn("_w", w).withColumn("deadline", seconds_to_timestamp(deadline))
+    df = events.withColumn("_w", w).withColumn("deadline", seconds_to_timestamp(w + WINDOW_S + ALLOWED_LATENESS_S))
     df = df.where(F.col("logged_at") <= F.col("deadline"))
-    if watermark_delay is None:
-        return df.dropDuplicates(["event_id"])
-    df = df.withWatermark("deadline", watermark_delay)
-    return df.dropDuplicatesWithinWatermark(["event_id"])
-
-
-def windowed_uptime_stream(
-    events: DataFrame, target: str, checkpoint: str, watermark_delay: str | None = None
-) -> DataFrame:
-    """Hourly uptime per machine from a stream of typed events."""
-    up = events.where(
-        (F.col("event_type") == 1) & F.col("end_s").isNotNull() & (F.col("end_s") >= F.col("start_s"))
-    )
-    df = _windowed(up, watermark_delay)
-    agg = df.groupBy("node_id", "_w", "deadline").agg(
-        F.count(F.lit(1)).alias("intervals"), F.sum(F.col("end_s") - F.col("start_s")).alias("uptime_s")
-    )
-    out = agg.select(
-        "node_id", seconds_to_timestamp(F.col("_w")).alias("window_start"), "intervals", "uptime_s"
-    )
-    _run(out.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(events.sparkSession, target, ["node_id", "window_start"], out.schema)
+    spark = events.sparkSession
+    end = spark.readStream.schema("deadline timestamp").parquet(_deadlines(spark, checkpoint, []))
+    df = df.unionByName(end, allowMissingColumns=True)
+    df = df.withWatermark("deadline", delay).dropDuplicates(["event_id", "deadline"])
+    agg = df.groupBy("node_id", "_w", "deadline").agg(*aggregates)
+    return agg.where("node_id IS NOT NULL").withColumn("window_start", seconds_to_timestamp(F.col("_w"))).drop("_w", "deadline")
+
+
+def _append(out: DataFrame, target: str, checkpoint: str, complete: bool) -> DataFrame:
+    """Write the windows that are closed, and with ``complete`` then all others too."""
+    spark = out.sparkSession
+    writer = out.writeStream.outputMode("append").format("parquet").option("path", target)
+    _run(writer, checkpoint)
+    if complete:
+        _deadlines(spark, checkpoint, [(END_OF_INPUT,)])
+        _run(writer, checkpoint)
+    return spark.read.schema(out.schema).parquet(target)
+
+
+def windowed_uptime_stream(events: DataFrame, target: str, checkpoint: str, delay: str = ANY_ORDER, complete: bool = True) -> DataFrame:
+    """Hourly uptime per machine from a stream of typed events, each window appended once.
+
+    A window is written when its deadline lies more than ``delay`` before the latest
+    one seen.  With the default, rows may arrive in any order, and windows are
+    written at the end of a run with ``complete``, which declares that no rows
+    follow.  Runs before the last set ``complete=False``.
+    """
+    up = events.where((F.col("event_type") == 1) & F.col("end_s").isNotNull() & (F.col("end_s") >= F.col("start_s")))
+    aggregates = [F.count(F.lit(1)).alias("intervals"), F.sum(F.col("end_s") - F.col("start_s")).alias("uptime_s")]
+    out = _closed_windows(up, aggregates, checkpoint, delay)
+    return _append(out.select("node_id", "window_start", "intervals", "uptime_s"), target, checkpoint, complete)
 
 
-def flapping_alert_stream(
-    events: DataFrame,
-    target: str,
-    checkpoint: str,
-    threshold: int = 5,
-    watermark_delay: str | None = None,
-) -> DataFrame:
-    """Machines with at least ``threshold`` counted down events in one clock hour.
+def flapping_alert_stream(events: DataFrame, target: str, checkpoint: str, threshold: int = 5, delay: str = ANY_ORDER, complete: bool = True) -> DataFrame:
+    """Machines with at least ``threshold`` counted down events in one clock hour, each alert appended once.
 
-    Only windows that reach the threshold are written; a later event of such a
-    window raises its count.
+    ``delay`` and ``complete`` are those of :func:`windowed_uptime_stream`.
     """
-    down = events.where(F.col("event_type") == 0)
-    df = _windowed(down, watermark_delay)
-    agg = df.groupBy("node_id", "_w", "deadline").agg(F.count(F.lit(1)).alias("down_events"))
-    out = agg.where(F.col("down_events") >= threshold).select(
-        "node_id", seconds_to_timestamp(F.col("_w")).alias("window_start"), "down_events"
-    )
-    _run(out.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(events.sparkSession, target, ["node_id", "window_start"], out.schema)
+    out = _closed_windows(events.where(F.col("event_type") == 0), [F.count(F.lit(1)).alias("down_events")], checkpoint, delay)
+    out = out.where(F.col("down_events") >= threshold)
+    return _append(out.select("node_id", "window_start", "down_events"), target, checkpoint, complete)
 
 
 def node_state_stream(events: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Each machine's latest event (largest start_s, ties to the larger event_id)."""
-    ev = events.where(F.col("event_type").isNotNull())
-    latest = F.max(F.struct("start_s", "event_id", "event_type", "end_s"))
-    agg = ev.groupBy("node_id").agg(latest.alias("s"))
-    out = agg.select(
-        "node_id",
-        F.col("s.event_id").alias("event_id"),
-        F.col("s.event_type").alias("event_type"),
-        F.col("s.start_s").alias("since_s"),
-        F.col("s.end_s").alias("until_s"),
+    """Each machine's latest event (largest start_s, ties to the larger event_id), in a stored table.
+
+    The table is the stream's only state: a row replaces its machine's stored one
+    only when it is later.
+    """
+    out = events.where(F.col("event_type").isNotNull()).select(
+        "node_id", "event_id", "event_type", F.col("start_s").alias("since_s"), F.col("end_s").alias("until_s")
     )
-    _run(out.writeStream.outputMode("update").foreachBatch(changelog_writer(target)), checkpoint)
-    return latest_rows(events.sparkSession, target, ["node_id"], out.schema)
+    table = KeyedTable(events.sparkSession, target, out.schema, ["node_id"], order=("since_s", "event_id"))
+    _run(out.writeStream.foreachBatch(merge_batches(table)), checkpoint)
+    return table.read()
 
 
 def incremental_trace_ingest(
