@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from upkeep.llm import line_runs, minhash_forest, mixing, piece_codec, toxicity
 from upkeep.llm.queries import MIX_POWERS, mixing_margins, piece_model
-from upkeep.llm.scratch import Scratch
+from upkeep.sources.scratch import Scratch
 from upkeep.sources.tables import read_table
 
 TOXIC_SCORE = 0.7

@@ -12,6 +12,8 @@ from ..operators import concurrency as cc
 from ..operators import events as ev
 from ..operators import intervals as iv
 from ..operators import rollups as ru
+from ..operators import series
+from ..operators.cofailures import machines_failing_together
 from ..operators.trace import trace_ingest
 from ..session import work_path
 from ..sources.tables import TRACE_TABLES, read_table, trace_lines
@@ -203,3 +205,15 @@ def weekly_availability_trend_query(spark: SparkSession, d: str) -> DataFrame:
 
 def hourly_availability_profile_query(spark: SparkSession, d: str) -> DataFrame:
     return ru.hourly_availability_profile(_events(spark, d), _platforms(spark, d))
+
+
+def machine_uptime_rhythm_query(spark: SparkSession, d: str) -> DataFrame:
+    return series.machine_uptime_rhythm(_merged(spark, d))
+
+
+def uptime_change_points_query(spark: SparkSession, d: str) -> DataFrame:
+    return series.uptime_change_points(daily_uptime_query(spark, d))
+
+
+def machines_failing_together_query(spark: SparkSession, d: str) -> DataFrame:
+    return machines_failing_together(ev.up_intervals(_events(spark, d)))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import fits, sketches
+from ..operators import behavior, fits, hidden_states, sketches
+from ..operators.events import up_intervals
+from ..operators.intervals import daily_uptime, merged_intervals
 from ..sources.tables import read_table
 
 
@@ -22,3 +24,20 @@ def frequent_flappers_approx_query(spark: SparkSession, d: str) -> DataFrame:
 
 def weibull_fit_uptime_query(spark: SparkSession, d: str) -> DataFrame:
     return fits.weibull_fit_uptime(read_table(spark, d, "node_events"))
+
+
+def _merged_by_platform(spark: SparkSession, d: str) -> DataFrame:
+    return merged_intervals(up_intervals(read_table(spark, d, "node_events")), ["platform_id", "node_id"])
+
+
+def availability_hmm_fit_query(spark: SparkSession, d: str) -> DataFrame:
+    return hidden_states.availability_hmm_fit(read_table(spark, d, "node_events"))
+
+
+def machine_behavior_clusters_query(spark: SparkSession, d: str) -> DataFrame:
+    return behavior.machine_behavior_clusters(_merged_by_platform(spark, d), read_table(spark, d, "platforms"))
+
+
+def availability_forecast_query(spark: SparkSession, d: str) -> DataFrame:
+    daily = daily_uptime(merged_intervals(up_intervals(read_table(spark, d, "node_events"))))
+    return behavior.availability_forecast(daily, read_table(spark, d, "node_catalog"))
