@@ -34,8 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.llm.components import connected_components
-from upkeep.llm.scratch import Scratch
+from upkeep.operators.components import connected_components
+from upkeep.sources.scratch import Scratch
 from upkeep.llm.words import mix, words
 
 TREES = 16
