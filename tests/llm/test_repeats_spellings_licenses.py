@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from upkeep.llm import license_scan, periodic_runs, queries, spelling_variants
+from upkeep.llm import license_scan, line_runs, periodic_runs, queries, spelling_variants, toxicity
 
 DOCS = "doc_id long, text string, runs string, notices string, word string"  # the last three clash with added names
 
@@ -149,3 +149,24 @@ def test_repeated_notices_each_count(spark):
     text = " ".join(f"{' '.join(c * 3 for c in pair)} Licensed under CC BY-SA 4.0. " + "w " * 30 for pair in product("ab", repeat=2))
     row = license_scan.scan_licenses(docs(spark, [text, text])).orderBy(F.desc("doc_id")).first()
     assert [m.label for m in row.notices] == ["cc-by-sa"] * 4 and row.phrases == []
+
+
+def test_line_dedup_spares_other_texts_of_an_id(spark):
+    common = [" ".join(f"common{i}{j}" for j in range(12)) for i in range(6)]
+    texts = [(1, "\n".join(["first", *common])), (2, "\n".join([*common, "second"])), (2, "\n".join(f"own line {i}" for i in range(8))), (2, None)]
+    table = spark.createDataFrame([(*t, "x") for t in texts], "doc_id long, text string, removed_lines string")
+    found = line_runs.drop_repeated_lines(table)
+    assert sorted((r.doc_id, r.text or "", r.removed_lines) for r in found.collect()) == sorted([(1, texts[0][1], 0), (2, "second", 6), (2, texts[2][1], 0), (2, "", 0)])
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(160):
+        words = [rng.choice(["river", "stone", "window", "garden", "paper", "quiet"]) for _ in range(900)]
+        if i % 4 == 0:
+            words[::9] = ["vexgrub"] * 100  # an insult made up for the test
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.toxicity(table, table.where("doc_id % 3 > 0"), keep=("doc_id", "toxic")).where("doc_id % 3 = 0").collect()
+    assert min(r.score for r in found if r.toxic) > max(r.score for r in found if not r.toxic)

@@ -29,6 +29,10 @@ def _at(array: str, index: Column) -> Column:
     return F.get(F.col(array), index)
 
 
+def _document() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc_id")
+
+
 def _prefix_classes(docs: DataFrame, ids: str, sizes: str, min_words: int) -> DataFrame:
     """Add ``found``: for each line the class and length of the shortest prefix with ``min_words`` words."""
     # An outer explode follows: an inner one would copy the nested arrays into a filter.
@@ -62,11 +66,14 @@ def _prefix_classes(docs: DataFrame, ids: str, sizes: str, min_words: int) -> Da
 
 
 def repeated_runs(docs: DataFrame, scratch: Scratch, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, runs``: the later copies of repeated line runs in each document, as disjoint 0-based line ranges."""
+    """``doc_id, runs``: the later copies of repeated line runs in each document, as disjoint 0-based line ranges.
+
+    ``doc_id`` holds an id and the hash of its text, so texts that share an id are documents of their own.
+    """
     lines = F.transform(
         F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.xxhash64(x).alias("id"), F.regexp_count(x, F.lit(r"\S+")).alias("w"))
     )
-    full = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.filter(lines, lambda x: x["w"] > 0).alias("l"))
+    full = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select(_document(), F.filter(lines, lambda x: x["w"] > 0).alias("l"))
     full = full.select("doc_id", F.col("l.at").alias("at"), F.col("l.id").alias("ids"), F.col("l.w").alias("sizes"))
     full = scratch.save(full, "lines")
     forward = _prefix_classes(full, "ids", "sizes", min_words)
@@ -100,13 +107,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     document or the same one, is deleted.  ``removed_runs`` lists its 0-based
     first and last lines in the original text; it is empty for untouched texts,
     which keep every character.  Null texts stay null.  Rows that repeat a
-    ``doc_id`` with the same text count as one document and are cleaned alike.
+    ``doc_id`` with the same text count as one document and are cleaned alike;
+    different texts under one ``doc_id`` are different documents.
     A column of ``docs`` that has the name of an added one is replaced.
     """
     scratch = Scratch(docs.sparkSession, "line-runs")
-    runs = repeated_runs(docs.select("doc_id", "text"), scratch, min_words).select("doc_id", F.col("runs").alias("_runs"))
+    runs = repeated_runs(docs.select("doc_id", "text"), scratch, min_words).select(F.col("doc_id").alias("_document"), F.col("runs").alias("_runs"))
     docs = docs.drop("removed_runs", "removed_lines")
-    found = docs.join(runs, "doc_id", "left")
+    found = docs.withColumn("_document", _document()).join(runs, "_document", "left")
 
     def stays(line: Column, i: Column) -> Column:
         return ~F.exists("_runs", lambda r: i.between(r["first_line"], r["last_line"]))

@@ -8,13 +8,17 @@ on average, so a rare combination repeats its documents and thins out no other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upkeep.sources.scratch import Scratch
 
 TOLERANCE = 1e-4
 MAX_SWEEPS = 100
+#: Sweeps that one Spark job runs before the error is looked at.
+JOB_SWEEPS = 5
 NONE = "(none)"
 
 #: Surface cues, tried in order; a text without any is prose.
@@ -43,52 +47,54 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch) -> t
     keeps its proportions; cells without a target get weight 0.
 
     Where empty combinations make the targets contradict each other, full scaling
-    goes round in circles.  Once a sweep no longer halves the error, all margins
+    goes round in circles.  Once a few sweeps no longer halve the error, all margins
     are scaled at once, each by its root: that approaches the weights with the
     least summed Kullback-Leibler divergence from the targets, which are the
     targets themselves if they can be met.  A margin's gap is the share of its
     target that the weights miss.
     """
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    shares = {}
-    for margin, target in targets.items():
-        target = target.join(cells.select(margin).distinct(), margin, "left_semi")
-        mass = target.agg(F.sum("target")).first()[0] or 1.0
-        shares[margin] = scratch.save(target.select(margin, (F.col("target") / mass * float(total)).alias("target")), "targets")
-
-    # The weight of a cell is its tokens times one factor per margin, so only the short factor tables change.
-    factors = {m: scratch.save(share.select(m, F.lit(1.0).alias(f"_f{m}"), F.lit(1.0).alias("_scale")), "factors") for m, share in shares.items()}
-
-    def weighted() -> DataFrame:
-        found, weight = cells, F.col("tokens").cast("double")
-        for m, factor in factors.items():
-            found, weight = found.join(factor.drop("_scale"), m, "left"), weight * F.coalesce(f"_f{m}", F.lit(0.0))
-        return found.withColumn("weight", weight).select(*cells.columns, "weight")
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
+    state = cells.withColumn("weight", F.col("tokens").cast("double"))
+    for m, target in targets.items():
+        state = state.join(target.select(m, F.col("target").alias(f"_t{m}")), m, "left")
+    state = scratch.save(state.fillna(0.0, [f"_t{m}" for m in targets]), "cells")
+    for m in targets:
+        mass = state.groupBy(m).agg(F.first(f"_t{m}").alias("t")).agg(F.sum("t")).first()[0] or 1.0
+        state = state.withColumn(f"_t{m}", F.col(f"_t{m}") / mass * total)
+
+    def sweep(df: DataFrame, together: bool) -> DataFrame:
+        """Scale the weights once per margin; ``_s`` and ``_p`` columns keep this and the last sweep's scales."""
+        for m in targets:
+            df = df.withColumn(f"_sum{m}", F.sum("weight").over(Window.partitionBy(m)))
+            scale = F.when(F.col(f"_sum{m}") > 0, F.col(f"_t{m}") / F.col(f"_sum{m}")).otherwise(1.0)
+            df = df.withColumns({f"_p{m}": F.col(f"_s{m}"), f"_s{m}": scale}).drop(f"_sum{m}")
+            if not together:
+                df = df.withColumn("weight", F.col("weight") * F.col(f"_s{m}"))
+        if together:
+            root = F.lit(1 / len(targets))
+            df = df.withColumn("weight", reduce(lambda w, m: w * F.pow(f"_s{m}", root), targets, F.col("weight")))
+        return df
 
+    state = state.withColumns({f"_s{m}": F.lit(1.0) for m in targets})
     together, last = False, float("inf")
-    for _ in range(MAX_SWEEPS):
-        error, moved, new = 0.0, 0.0, {}
-        for m, share in shares.items():
-            sums = weighted().groupBy(m).agg(F.sum("weight").alias("_sum")).join(share, m)
-            sums = sums.select(m, F.when(F.col("_sum") > 0, F.col("target") / F.col("_sum")).otherwise(1.0).alias("_new"))
-            factor = F.col(f"_f{m}") * F.pow("_new", F.lit(1 / len(shares) if together else 1.0))
-            change = F.abs(F.try_divide("_new", "_scale") - 1).alias("_change")
-            new[m] = scratch.save(factors[m].join(sums, m).select(m, factor.alias(f"_f{m}"), F.col("_new").alias("_scale"), change), "factors")
-            off, change = new[m].agg(F.max(F.abs(F.col("_scale") - 1)), F.max("_change")).first()
-            error, moved = max(error, off or 0.0), max(moved, change or 0.0)
-            if not together:
-                factors[m] = new[m].drop("_change")
-        factors |= {m: table.drop("_change") for m, table in new.items()}
+    for _ in range(MAX_SWEEPS // JOB_SWEEPS):
+        for _ in range(JOB_SWEEPS):
+            state = sweep(state, together)
+        state = scratch.save(state, "weights")
+        # A value without a target has scale 0 from the first sweep on, and is no error.
+        wanted = [F.when(F.col(f"_t{m}") > 0, F.abs(F.col(f"_s{m}") - 1)) for m in targets]
+        change = [F.when(F.col(f"_t{m}") > 0, F.abs(F.try_divide(f"_s{m}", f"_p{m}") - 1)) for m in targets]
+        found = state.where("weight > 0").agg(*map(F.max, wanted + change)).first()
+        error, moved = (max((x or 0.0 for x in part), default=0.0) for part in (found[: len(targets)], found[len(targets) :]))
         if error < TOLERANCE or together and moved < TOLERANCE:
             break
         together, last = together or error > last / 2, error
 
-    weights = scratch.save(weighted(), "weights")
-    reached, gaps = weights.agg(F.sum("weight")).first()[0] or 1.0, {}
-    for m, share in shares.items():
-        sums = weights.groupBy(m).agg(F.sum("weight").alias("_sum")).join(share, m)
-        gaps[m] = sums.agg(F.sum(F.greatest(F.col("target") / float(total) - F.col("_sum") / reached, F.lit(0.0)))).first()[0] or 0.0
-    return weights, gaps
+    reached, gaps = state.agg(F.sum("weight")).first()[0] or 1.0, {}
+    for m in targets:
+        sums = state.groupBy(m).agg(F.sum("weight").alias("w"), F.first(f"_t{m}").alias("t"))
+        gaps[m] = sums.agg(F.sum(F.greatest(F.col("t") / total - F.col("w") / reached, F.lit(0.0)))).first()[0] or 0.0
+    return state.select(*cells.columns, "weight"), gaps
 
 
 def mix(

@@ -32,8 +32,9 @@ BUCKETS = 1 << BUCKET_BITS
 PASSAGE_WORDS = 3
 DIMENSIONS = 8
 CALIBRATION = 5  # one labelled text in so many only sets the text-level probability
-MAX_TOXIC, MAX_CLEAN, MAX_CHARS = 2000, 3500, 4000
-FIT_BYTES = 1 << 18  # slices of the labelled texts, so that the driver holds little besides their n-grams
+MAX_TOXIC, MAX_CLEAN = 2000, 3500
+MAX_CHARS = 3_000_000  # of each label's texts together; no single text is left out for its length
+FIT_BYTES = 1 << 18  # slices of the labelled texts, so that the task holds little besides their n-grams
 
 
 def passages(w: Words) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -69,7 +70,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.5
             grams.append(g[np.argsort(o, kind="stable")])
             sizes.append(np.bincount(o, minlength=len(d)))
             docs.append(d + w.first_text)
-    if not grams or labels.min() == labels.max():
+    if not grams or not 0 < labels.sum() < len(labels):
         share = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         return np.concatenate([np.zeros(BUCKETS), [share, 0]]).astype(np.float32)
     grams, sizes, docs = np.concatenate(grams), np.concatenate(sizes), np.concatenate(docs)
@@ -144,24 +145,39 @@ def text_scores(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(worst, -700, 700))) * (worst > -np.inf)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> pa.Table:
-    """At most ``MAX_TOXIC`` and ``MAX_CLEAN`` labelled texts of up to ``MAX_CHARS`` characters, chosen by id hash."""
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rank, text, toxic``: labelled texts in a random order of their ids, at most about ``1.5 * MAX_TOXIC`` and ``1.5 * MAX_CLEAN``."""
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    chosen = None
+    share = F.lit(0.0)
     for label, most in ((1, MAX_TOXIC), (0, MAX_CLEAN)):
-        share = min(1.0, 1.5 * most / max(counts.get(label, 0), 1))
-        part = labels.where((F.col("toxic") == label) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
-        part = part.limit(2 * most)
-        chosen = part if chosen is None else chosen.union(part)
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, MAX_CHARS))
-    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow()
-    found = found.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    toxic = np.flatnonzero(found["toxic"].to_numpy() == 1)
-    clean = np.flatnonzero(found["toxic"].to_numpy() == 0)
-    rng = np.random.default_rng(1)
-    keep = np.concatenate([rng.permutation(toxic)[:MAX_TOXIC], rng.permutation(clean)[:MAX_CLEAN]])
-    return found.take(pa.array(rng.permutation(keep)))
+        share = F.when(F.col("toxic") == label, 1.5 * most / max(counts.get(label, 0), 1)).otherwise(share)
+    rank = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("rank")
+    chosen = labels.select("doc_id", "toxic", rank).where(F.col("rank") < share * (1 << 40))
+    texts = docs.select("doc_id", "text").where("text != ''")
+    # The labels chosen are about as few as the bounds say, so only their texts travel.
+    return texts.join(F.broadcast(chosen), "doc_id").select("rank", "text", "toxic")
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of the sample that arrives in order, as one row of bytes."""
+    texts, labels, left = [], [], {1: [MAX_TOXIC, MAX_CHARS], 0: [MAX_CLEAN, MAX_CHARS]}
+    for batch in batches:
+        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+            if min(left[toxic]) > 0:
+                left[toxic][0] -= 1
+                left[toxic][1] -= len(text.as_py())
+                texts.append(text.as_py())
+                labels.append(toxic)
+    mixed = np.random.default_rng(1).permutation(len(texts))
+    model = fit(pa.array([texts[i] for i in mixed], pa.large_string()), np.array(labels, int)[mixed])
+    yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()], pa.binary())], names=["model"])
+
+
+def fitted_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Fit the scoring weights in one task, on a sample whose rows and characters are bounded."""
+    sample = labelled_sample(docs, labels).repartition(1).sortWithinPartitions("rank", "text")
+    return np.frombuffer(sample.mapInArrow(_fit_sample, "model binary").first().model, np.float32)
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -176,10 +192,11 @@ def toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_i
     ``labels`` (doc_id, toxic 0 or 1) marks the texts to learn from; labels that
     are null or match no text are ignored, and a doc_id labelled twice counts as
     toxic if either label says so.  Only the text enters a score.  Null, empty
-    and blank texts score 0.  Every row of ``docs`` is returned once.
+    and blank texts score 0.  Every row of ``docs`` is returned once.  The model
+    learns from at most ``MAX_TOXIC`` toxic and ``MAX_CLEAN`` clean texts, and stops
+    adding texts of a label once they hold ``MAX_CHARS`` characters.
     """
-    sample = labelled_sample(docs, labels)
-    model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    model = fitted_model(docs, labels)
     kept = docs.select(*keep)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "score double"])
     return docs.select(*keep, "text").mapInArrow(partial(_scores, model=model), schema)
