@@ -33,8 +33,8 @@ PASSAGE_WORDS = 3
 DIMENSIONS = 8
 CALIBRATION = 5  # one labelled text in so many only sets the text-level probability
 MAX_TOXIC, MAX_CLEAN = 2000, 3500
-MAX_CHARS = 3_000_000  # of each label's texts together; no single text is left out for its length
-FIT_BYTES = 1 << 18  # slices of the labelled texts, so that the task holds little besides their n-grams
+MAX_CHARS = 6_000_000  # of each label's texts together; no single text is left out for its length
+SLICE_BYTES = 1 << 18  # of texts whose n-grams are handled at once
 
 
 def passages(w: Words) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -62,18 +62,21 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.5
     With texts of one class only, every text gets that class's share as its score.
     """
     rng = np.random.default_rng(seed)
-    grams, sizes, docs = [], [], []
-    for w in words(texts, FIT_BYTES):
+    # Room for every n-gram there can be; memory is taken only as it fills.
+    grams, used = np.empty(2 * len(SIZES) * (texts.nbytes + 1), np.int32), 0
+    sizes, docs = [], []
+    for w in words(texts, SLICE_BYTES):
         if len(w.hash):
             g, o, d = passages(w)
             g, o = np.concatenate(g), np.concatenate(o)
-            grams.append(g[np.argsort(o, kind="stable")])
+            grams[used : used + len(g)] = g[np.argsort(o, kind="stable")]
+            used += len(g)
             sizes.append(np.bincount(o, minlength=len(d)))
             docs.append(d + w.first_text)
-    if not grams or not 0 < labels.sum() < len(labels):
+    if not used or not 0 < labels.sum() < len(labels):
         share = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         return np.concatenate([np.zeros(BUCKETS), [share, 0]]).astype(np.float32)
-    grams, sizes, docs = np.concatenate(grams), np.concatenate(sizes), np.concatenate(docs)
+    grams, sizes, docs = grams[:used], np.concatenate(sizes), np.concatenate(docs)
     n, starts = len(docs), np.cumsum(sizes) - sizes
     first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
     spans_of_docs = np.diff(np.append(first, n))
@@ -137,7 +140,7 @@ def _calibrate(z: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
 def text_scores(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     """Probability that each text is toxic; 0 for texts without words."""
     worst = np.full(len(texts), -np.inf)
-    for w in words(texts):
+    for w in words(texts, SLICE_BYTES):
         if len(w.hash):
             grams, owners, docs = passages(w)
             means = passage_means(model[:BUCKETS], grams, owners, len(docs))
