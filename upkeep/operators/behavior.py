@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import SECONDS_PER_DAY, seconds_to_timestamp
+from ..sources.scratch import Scratch
 
 #: Parts of the local week: name, whether on Saturday and Sunday, first and last hour.
 WEEK_PARTS = [
@@ -78,6 +79,7 @@ def machine_behavior_clusters(merged: DataFrame, platforms: DataFrame, clusters:
     platform_id, node_id, cluster, behavior and the shares.  Machines without uptime
     have no row.  Results are the same for the same rows and partitioning.
     """
+    merged = Scratch(merged.sparkSession, "behavior").save(merged, "merged")  # read twice
     profile = weekly_profile(merged, platforms).persist()
     features = VectorAssembler(inputCols=PART_NAMES, outputCol="_features").transform(profile)
     if features.isEmpty():
@@ -122,6 +124,7 @@ def availability_forecast(daily: DataFrame, catalog: DataFrame, held_out_days: i
     earlier) and actual_share, null for the day to come.  Machines seen for fewer than
     15 days, and traces shorter than that before the split, have no rows.
     """
+    daily = Scratch(daily.sparkSession, "forecast").save(daily, "daily")  # read three times
     rows = forecast_features(daily, catalog).persist()
     inputs = [f"lag_{k}" for k in LAGS] + ["mean_7", "mean_28", "same_weekday", "log_cores", "weekend", "weekend_use", "idle_7", "idle_28"]
     idle = {f"idle_{n}": (F.col(f"mean_{n}") == 0).cast("double") for n in (7, 28)}
