@@ -38,7 +38,7 @@ def peak_concurrency_per_day(merged: DataFrame, steps: DataFrame | None = None)
 
     Days run from the date of the earliest merged start to that of the latest
     merged end.  The count carried into a day is the value of the last step
-    before its midnight, found with a running max over the (small) day table.
+    before its midnight, carried along the (small) day table.
     """
     if steps is None:
         steps = concurrent_up_machines(merged)
@@ -55,11 +55,7 @@ def peak_concurrency_per_day(merged: DataFrame, steps: DataFrame | None = None)
     )
     d = days.join(best, "day", "left")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn(
-        "_last_day", F.max(F.when(F.col("last_value").isNotNull(), F.col("day"))).over(w)
-    )
-    last_vals = best.select(F.col("day").alias("_last_day"), F.col("last_value").alias("carry"))
-    d = d.join(last_vals, "_last_day", "left")
+    d = d.withColumn("carry", F.last("last_value", ignorenulls=True).over(w))
     d0 = day_start_s("day")
     has_step_at_midnight = F.coalesce(F.col("first_at") == d0, F.lit(False))
     carry = F.when(has_step_at_midnight, F.lit(None)).otherwise(F.coalesce("carry", F.lit(0)))

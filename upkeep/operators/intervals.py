@@ -1,16 +1,14 @@
 """Interval algebra over up intervals: union, gaps, ratios, calendar splits, overlaps.
 
-Every per-machine sequence operation is a chunked running aggregate
-(:mod:`upkeep.operators.scan`) keyed by machine and a time bucket, so one
-machine's intervals are never gathered into one task:
-
-* union (merging): an interval opens a new merged interval when it starts
-  after the running maximum end of all earlier intervals; the running count of
-  such openings numbers the merged intervals 1..m per machine;
-* gaps pair merged interval ``k`` with ``k + 1`` by an equi-join on that number;
-* overlaps follow from a sweep over interval endpoints: the active count before
-  each start gives the overlapping pairs, and the integral of C(active, 2)
-  gives the overlapping seconds, without listing any pair.
+No machine's intervals are ever gathered into one task:
+
+* union (merging) works on each machine's weeks by themselves and then moves only
+  one or two rows per machine and week: the intervals that reach across weeks;
+* every merged interval knows where the one before it ended, so gaps need no join;
+* overlaps follow from a sweep over interval endpoints (a chunked running sum,
+  :mod:`upkeep.operators.scan`): the active count before each start gives the
+  overlapping pairs, and the integral of C(active, 2) gives the overlapping
+  seconds, without listing any pair.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from ..functions.numbers import SECONDS_PER_DAY, day_start_s, utc_day
 from .scan import Running, running
 
 BUCKET_S = 3600.0
+MERGE_BUCKET_S = 7.0 * SECONDS_PER_DAY
 
 
 def _chunk(t: Column | str, bucket_s: float = BUCKET_S) -> Column:
@@ -29,43 +28,83 @@ def _chunk(t: Column | str, bucket_s: float = BUCKET_S) -> Column:
     return F.floor(c / bucket_s)
 
 
-def merged_intervals(up: DataFrame, keys=("node_id",), bucket_s: float = BUCKET_S) -> DataFrame:
+def merged_intervals(up: DataFrame, keys=("node_id",), bucket_s: float = MERGE_BUCKET_S) -> DataFrame:
     """Union of each key's up intervals as maximal merged intervals.
 
-    Input: ``keys``, event_id, start_s, end_s.  Intervals that overlap or touch
-    merge.  Columns: ``keys``, seq (1..m per key in time order),
-    merged_start_s, merged_end_s, pieces.
+    Input: ``keys``, event_id, start_s, end_s; rows with one event_id are copies
+    and count once.  Intervals that overlap or touch merge.  Columns: ``keys``,
+    merged_start_s, merged_end_s, pieces, previous_end_s (the end of the key's
+    merged interval before this one, null for its first).
+
+    The intervals that start in one bucket are merged first.  What earlier
+    buckets reach into this one can only extend over its first islands, and only
+    its last island can reach beyond it, so just these are joined across buckets.
     """
     keys = list(keys)
-    iv = up.select(*keys, "event_id", "start_s", "end_s").withColumn(
-        "_chunk", _chunk("start_s", bucket_s)
-    )
-    order = ["start_s", "event_id"]
-    iv = running(iv, keys, "_chunk", order, [Running("_prev_end", "max", "end_s", exclusive=True)])
-    opens = (F.col("_prev_end").isNull() | (F.col("start_s") > F.col("_prev_end"))).cast("int")
-    iv = iv.withColumn("_open", opens)
-    iv = running(iv, keys, "_chunk", order, [Running("seq", "sum", "_open")])
-    return iv.groupBy(*keys, "seq").agg(
-        F.min("start_s").alias("merged_start_s"),
-        F.max("end_s").alias("merged_end_s"),
-        F.count(F.lit(1)).alias("pieces"),
+    part = [*keys, "_chunk"]
+    iv = up.select(*keys, "event_id", "start_s", "end_s", _chunk("start_s", bucket_s).alias("_chunk"))
+
+    order = Window.partitionBy(*part).orderBy("start_s", "event_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    islands = iv.select(
+        *part,
+        "start_s",
+        "end_s",
+        F.max("end_s").over(earlier).alias("_before"),
+        (~F.lag("event_id").over(order).eqNullSafe(F.col("event_id"))).cast("int").alias("_new"),
+        F.lead("event_id").over(order).isNull().alias("_last"),
+        "event_id",
+    )
+    starts = F.coalesce(F.col("start_s") > F.col("_before"), F.lit(True))
+    islands = islands.withColumn("_island", F.sum(starts.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    islands = islands.groupBy(*part, "_island").agg(
+        F.min("start_s").alias("start_s"),
+        F.max("end_s").alias("end_s"),
+        F.sum("_new").alias("pieces"),
+        F.max(F.when(starts, F.col("_before"))).alias("_before"),
+        F.max("_last").alias("_last"),
+    )
+
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    reached = iv.groupBy(*part).agg(F.max("end_s").alias("_end"))
+    reached = reached.select(*part, F.max("_end").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_reached"))
+    islands = islands.join(reached, part).select(
+        *part,
+        "start_s",
+        "end_s",
+        "pieces",
+        "_island",
+        "_last",
+        F.coalesce(F.col("start_s") > F.col("_reached"), F.lit(True)).alias("_opens"),
+        F.greatest("_before", "_reached").alias("_before"),
+    )
+
+    # Islands within a bucket stay as they are, in slots of their own; slot 0 gathers the others per key.
+    slot = F.when(F.col("_opens") & ~F.col("_last"), F.col("_island")).otherwise(0).alias("_slot")
+    columns = [F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), F.sum("pieces").alias("pieces")]
+    before = F.max(F.when(F.col("_opens"), F.col("_before"))).alias("_before")
+    islands = islands.groupBy(*part, slot, "_opens").agg(*columns, before)
+    in_order = Window.partitionBy(*keys, "_place").orderBy("_chunk", "_slot", "_opens")
+    islands = islands.withColumn("_place", F.when(F.col("_slot") > 0, F.col("_chunk"))).withColumn(
+        "_group", F.sum(F.col("_opens").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    merged = islands.groupBy(*keys, "_place", "_group").agg(*columns, before)
+    return merged.select(
+        *keys,
+        F.col("start_s").alias("merged_start_s"),
+        F.col("end_s").alias("merged_end_s"),
+        "pieces",
+        F.col("_before").alias("previous_end_s"),
     )
 
 
 def downtime_gaps(merged: DataFrame, keys=("node_id",)) -> DataFrame:
     """Each period between consecutive merged intervals of a key."""
-    keys = list(keys)
-    nxt = merged.select(
-        *keys, (F.col("seq") - 1).alias("seq"), F.col("merged_start_s").alias("gap_end_s")
-    )
-    j = merged.select(*keys, "seq", F.col("merged_end_s").alias("gap_start_s")).join(
-        nxt, [*keys, "seq"]
-    )
-    return j.select(
+    return merged.where("previous_end_s IS NOT NULL").select(
         *keys,
-        "gap_start_s",
-        "gap_end_s",
-        (F.col("gap_end_s") - F.col("gap_start_s")).alias("gap_s"),
+        F.col("previous_end_s").alias("gap_start_s"),
+        F.col("merged_start_s").alias("gap_end_s"),
+        (F.col("merged_start_s") - F.col("previous_end_s")).alias("gap_s"),
     )
 
 
@@ -87,21 +126,13 @@ def availability_ratio(merged: DataFrame, keys=("node_id",)) -> DataFrame:
     )
 
 
-def mtbf_mttr(merged: DataFrame, gaps: DataFrame) -> DataFrame:
+def mtbf_mttr(merged: DataFrame) -> DataFrame:
     """Mean up-period and down-period lengths per machine."""
-    up = merged.groupBy("node_id").agg(
+    return merged.groupBy("node_id").agg(
         F.count(F.lit(1)).alias("up_periods"),
         F.avg(F.col("merged_end_s") - F.col("merged_start_s")).alias("mean_up_s"),
-    )
-    down = gaps.groupBy("node_id").agg(
-        F.count(F.lit(1)).alias("down_periods"), F.avg("gap_s").alias("mean_down_s")
-    )
-    return up.join(down, "node_id", "left").select(
-        "node_id",
-        "up_periods",
-        "mean_up_s",
-        F.coalesce("down_periods", F.lit(0)).cast("long").alias("down_periods"),
-        "mean_down_s",
+        F.count("previous_end_s").alias("down_periods"),
+        F.avg(F.col("merged_start_s") - F.col("previous_end_s")).alias("mean_down_s"),
     )
 
 

@@ -217,7 +217,7 @@ def qualified_machines_by_platform(events: DataFrame, min_days=MIN_DAYS, min_avg
 
 def platform_merged(events: DataFrame) -> DataFrame:
     """Merged up intervals per (platform_id, node_id)."""
-    up = up_intervals(events)
+    up = up_intervals(events, dedup=False)
     return merged_intervals(up, keys=("platform_id", "node_id"))
 
 
@@ -240,15 +240,13 @@ def platform_availability_quantiles(events: DataFrame) -> DataFrame:
         vals, ["platform_id"], "_chunk", ["availability", "node_id"], [Running("pos", "sum", "_one")]
     )
     n = vals.groupBy("platform_id").agg(F.count(F.lit(1)).alias("machines"))
-    out = n
-    for num, den, name in QUANTILES:
-        k = ((F.col("machines") * num + den - 1) / den).cast("long")
-        want = n.select("platform_id", F.greatest(k, F.lit(1)).alias("pos"))
-        picked = pos.join(want, ["platform_id", "pos"]).select(
-            "platform_id", F.col("availability").alias(name)
-        )
-        out = out.join(picked, "platform_id", "left")
-    return out.select("platform_id", "machines", "p10", "p50", "p90")
+    wanted = {
+        name: F.greatest(((F.col("machines") * num + den - 1) / den).cast("long"), F.lit(1)) for num, den, name in QUANTILES
+    }
+    picked = pos.join(n, "platform_id").where(F.col("pos").isin(*wanted.values()))
+    return picked.groupBy("platform_id", "machines").agg(
+        *[F.max(F.when(F.col("pos") == at, F.col("availability"))).alias(name) for name, at in wanted.items()]
+    )
 
 
 def capacity_availability(events: DataFrame, catalog: DataFrame) -> DataFrame:

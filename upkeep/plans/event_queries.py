@@ -41,7 +41,7 @@ def _platforms(spark, d):
 
 
 def _merged(spark, d):
-    return iv.merged_intervals(ev.up_intervals(_events(spark, d)))
+    return iv.merged_intervals(ev.up_intervals(_events(spark, d), dedup=False))
 
 
 def event_dedup_query(spark: SparkSession, d: str) -> DataFrame:
@@ -86,8 +86,7 @@ def availability_ratio_query(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mtbf_mttr_query(spark: SparkSession, d: str) -> DataFrame:
-    merged = _merged(spark, d)
-    return iv.mtbf_mttr(merged, iv.downtime_gaps(merged))
+    return iv.mtbf_mttr(_merged(spark, d))
 
 
 def daily_uptime_query(spark: SparkSession, d: str) -> DataFrame:

@@ -27,7 +27,7 @@ def weibull_fit_uptime_query(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _merged_by_platform(spark: SparkSession, d: str) -> DataFrame:
-    return merged_intervals(up_intervals(read_table(spark, d, "node_events")), ["platform_id", "node_id"])
+    return merged_intervals(up_intervals(read_table(spark, d, "node_events"), dedup=False), ["platform_id", "node_id"])
 
 
 def availability_hmm_fit_query(spark: SparkSession, d: str) -> DataFrame:
@@ -39,5 +39,5 @@ def machine_behavior_clusters_query(spark: SparkSession, d: str) -> DataFrame:
 
 
 def availability_forecast_query(spark: SparkSession, d: str) -> DataFrame:
-    daily = daily_uptime(merged_intervals(up_intervals(read_table(spark, d, "node_events"))))
+    daily = daily_uptime(merged_intervals(up_intervals(read_table(spark, d, "node_events"), dedup=False)))
     return behavior.availability_forecast(daily, read_table(spark, d, "node_catalog"))
