@@ -257,17 +257,17 @@ def test_url_verdicts(spark):
         (1, "http://A.good.org/x?q", '<a href="http://friend.net/">'), (2, "https://good.org/es/1#t", None), (3, "http://friend.net", '<a href="/p">'),
         (4, "http://casino.net/", ""), (5, "http://farm.net/a", '<a href="http://casino.net/1"><a href="//casino.net/2">'), (6, None, None), (7, "no scheme", None),
     ]
-    rules = url_filter.rule_table(spark, [("org/", "allow"), ("good.org/es/", "block")])
-    found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules, r"casino").collect()}
+    rules = url_filter.rule_table(spark, [("org/", "allow"), ("good.org/es/", "block"), ("casino.net/", "block")])
+    found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
     assert (found[1].host, found[1].path, found[1].rule, found[1].verdict) == ("a.good.org", "/x", "org/", "allow")
     assert (found[2].rule, found[2].verdict) == ("good.org/es/", "block")
     assert [found[i].verdict for i in (3, 4, 5, 6, 7)] == ["allow", "block", "block", "allow", "allow"]
-    assert found[6].host == found[7].path == "" and found[4].rule is None
+    assert found[6].host == found[7].path == "" and found[4].rule == "casino.net/" and found[5].rule is None
 
 
 def verdicts(spark, pages):
-    rules = url_filter.rule_table(spark, [("org/", "allow"), ("wares.biz/", "block")])
-    judged = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules, r"casino")
+    rules = url_filter.rule_table(spark, [("org/", "allow"), ("wares.biz/", "block"), ("casino.net/", "block")])
+    judged = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
     return {r.page_id: r.verdict for r in judged.collect()}
 
 
@@ -279,3 +279,41 @@ def test_hosts_without_pages_start_distrust(spark):
 def test_distrust_reaches_the_end_of_a_long_chain(spark):
     pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(30)] + [(30, "http://h30.net/", '<a href="http://casino.net/">')]
     assert set(verdicts(spark, pages).values()) == {"block"}
+
+
+def plain_walk(links, seeds, steps=400):
+    """Each node's share of the walks from ``seeds`` that follow ``links`` and start anew with a chance of 0.15."""
+    leaving, state = {}, {}
+    for a, _ in links:
+        leaving[a] = leaving.get(a, 0) + 1
+    for _ in range(steps):
+        moved = {n: 0.15 * s for n, s in seeds.items()}
+        for a, b in links:
+            moved[b] = moved.get(b, 0) + 0.85 * state.get(a, 0) / leaving[a]
+        state = moved
+    return state
+
+
+def test_trust_and_distrust_start_from_shares_of_judged_pages(spark):
+    rng = random.Random(6)
+    sites = ["a.org", "b.org", "c.com", "d.com", "e.net", "f.net", "g.net", "h.net"]
+    pages, links, judged = [], [], {s: [] for s in sites}
+    for i in range(120):
+        site, folder = rng.choice(sites), rng.choice(["fr", "de", "de", "en"])
+        to = [t for t in rng.sample(sites, 2) if t != site]
+        pages.append((i, f"http://{site}/{folder}/{i}", "".join(f'<a href="http://{t}/">' for t in to)))
+        links += [(site, t) for t in to]
+        judged[site].append("allow" if site.endswith("org") or (site.endswith("com") and folder == "fr") else "block" if site.endswith("com") and folder == "de" else None)
+    rules = url_filter.rule_table(spark, [("org/", "allow"), ("com/fr/", "allow"), ("com/de/", "block")])
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+
+    def seeds(verdict):
+        shares = {s: v.count(verdict) / len(v) for s, v in judged.items()}
+        return {s: x / sum(shares.values()) for s, x in shares.items()}
+
+    trust, distrust = plain_walk(links, seeds("allow")), plain_walk([(b, a) for a, b in links], seeds("block"))
+    assert len(found) == len(pages)
+    for r in found:
+        assert r.trust == pytest.approx(trust[r.host], abs=1e-3) and r.distrust == pytest.approx(distrust[r.host], abs=1e-3)
+        if r.rule is None:
+            assert r.verdict == ("block" if r.distrust > url_filter.MARGIN * r.trust else "allow")

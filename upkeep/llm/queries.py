@@ -95,12 +95,11 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
-BLOCKED_HOST_NAMES = r"(^|[.-])(adult|ads|bets|casino|gambling|pills|porn|spam|xxx)([.-]|$)"
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by url rules and host trust."""
-    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), url_filter.rule_table(spark, URL_RULES), BLOCKED_HOST_NAMES)
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), url_filter.rule_table(spark, URL_RULES))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

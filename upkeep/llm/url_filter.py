@@ -1,8 +1,10 @@
 """URL verdicts from rules and from trust that spreads over the link graph.
 
-Two walks run over the same graph.  Personalised PageRank carries trust from
-trusted hosts along links; distrust starts at blocked hosts and runs against the
-links, since a host that links to bad hosts is suspect.  A host is blocked when
+Two walks run over the same graph.  Personalised PageRank carries trust along
+links from the hosts whose pages the rules allow; distrust starts at the hosts
+whose pages the rules block and runs against the links, since a host that links to
+bad hosts is suspect.  Each seed weighs as much as the share of its pages that the
+rules allow or block.  Both walks carry the same total, and a host is blocked when
 its distrust outweighs its trust by ``MARGIN``.
 
 Links to other hosts are edges between hosts.  A site-relative link leads to its
@@ -93,17 +95,34 @@ def spread(links: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
         saved, before = state, now
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_names: str) -> DataFrame:
+def fitting_rule() -> Column:
+    """The first of a host's ``rules`` whose path starts the url's ``path``; null without one."""
+    return F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), 0)
+
+
+def rule_seeds(pages: DataFrame, hosts: DataFrame, fitting: DataFrame) -> DataFrame:
+    """``node, trust, distrust``: each host's share of pages that the rules allow and block, scaled to 1 over all hosts.
+
+    A host without pages counts as one page at its root.
+    """
+    roots = hosts.join(pages.select("host"), "host", "left_anti").select("host", F.lit("/").alias("path"))
+    judged = pages.select("host", "path").union(roots).join(fitting, "host").withColumn("_verdict", fitting_rule()["verdict"])
+    share = {name: F.avg(F.coalesce(F.col("_verdict") == verdict, F.lit(False)).cast("double")) for name, verdict in (("t", "allow"), ("d", "block"))}
+    shares = judged.groupBy(F.col("host").alias("node")).agg(share["t"].alias("t"), share["d"].alias("d"))
+    total = shares.agg(F.sum("t"), F.sum("d")).first()
+    return shares.select("node", (F.col("t") / (total[0] or 1.0)).alias("trust"), (F.col("d") / (total[1] or 1.0)).alias("distrust"))
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for every page.
 
     The longest rule whose host is the url's host or a parent domain and whose
     path starts the url's path decides; ties go to the greater rule text.  Other
-    urls get their host's verdict from the link graph.  Hosts that a rule allows as
-    a whole are trusted; hosts whose name matches the pattern ``blocked_names`` and
-    hosts that a rule blocks as a whole are blocked; both also hold for hosts that
-    are only linked to and have no page.  Null urls and urls without
-    ``://`` have an empty host, which no rule fits and nothing links to: they pass.
-    Null pages have no links.  Every row of ``pages`` gives one row.
+    urls get their host's verdict from the link graph, which starts from the
+    pages that the rules judge; hosts that are only linked to and have no page
+    count too.  Null urls and urls without ``://`` have an empty host, which no
+    rule fits and nothing links to: they pass unless their links lead to bad
+    hosts.  Null pages have no links.  Every row of ``pages`` gives one row.
     """
     scratch = Scratch(pages.sparkSession, "urls")
     pages = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), "html")
@@ -111,21 +130,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_names: str) -> DataFr
     linked = links.where("NOT startswith(b, '/')").select(F.col("b").alias("host"))
     hosts = scratch.save(pages.select("host").union(linked).distinct(), "hosts")
     fitting = scratch.save(host_rules(hosts, rules), "rules")
-
-    whole = F.filter("rules", lambda r: r["path"] == "/")
-    blocked = F.col("host").rlike(blocked_names) | F.coalesce(F.get(whole, 0)["verdict"] == "block", F.lit(False))
-    trusted = ~blocked & F.coalesce(F.get(whole, 0)["verdict"] == "allow", F.lit(False))
-    seeds = hosts.join(fitting, "host", "left").select(F.col("host").alias("node"), trusted.cast("double").alias("t"), blocked.cast("double").alias("d"))
-    t, d = seeds.agg(F.sum("t"), F.sum("d")).first()
-    seeds = seeds.select("node", (F.col("t") / (t or 1.0)).alias("trust"), (F.col("d") / (d or 1.0)).alias("distrust"))
-    state = spread(links, seeds, scratch)
+    state = spread(links, scratch.save(rule_seeds(pages, hosts, fitting), "shares"), scratch)
 
     known = hosts.join(fitting, "host", "left").join(state.withColumnRenamed("node", "host"), "host", "left")
     known = scratch.save(known.na.fill(0.0, ["trust", "distrust"]), "verdicts")
-    found = pages.select("page_id", "host", "path").join(known, "host", "left")
-    rule = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), 0)
+    found = pages.select("page_id", "host", "path").join(known, "host", "left").withColumn("_rule", fitting_rule())
     by_graph = F.when(F.col("distrust") > MARGIN * F.col("trust"), "block").otherwise("allow")
-    found = found.withColumn("_rule", rule)
     return found.select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", by_graph).alias("verdict"), "trust", "distrust"
     )
