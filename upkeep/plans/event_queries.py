@@ -13,6 +13,7 @@ from ..operators import events as ev
 from ..operators import intervals as iv
 from ..operators import rollups as ru
 from ..operators import series
+from ..operators.checkpoints import best_checkpoint_interval
 from ..operators.cofailures import machines_failing_together
 from ..operators.trace import trace_ingest
 from ..session import work_path
@@ -216,3 +217,8 @@ def uptime_change_points_query(spark: SparkSession, d: str) -> DataFrame:
 
 def machines_failing_together_query(spark: SparkSession, d: str) -> DataFrame:
     return machines_failing_together(ev.up_intervals(_events(spark, d)))
+
+
+def best_checkpoint_interval_query(spark: SparkSession, d: str) -> DataFrame:
+    """Per platform, how often a long computation should save its state."""
+    return best_checkpoint_interval(ru.platform_merged(_events(spark, d)))
