@@ -7,16 +7,15 @@ depth at which two documents are told apart adapts to how crowded their region
 is.  Neighbours whose signatures agree closely enough are candidates; every
 candidate is confirmed on the full shingle sets.
 
-The orders are read twice.  The first time each document brings its best
-candidate per order, which ties most groups together; the second time all
-candidates count that would join two groups.  So the candidates of a large group
-grow with its members.
+Each document brings its best candidate per order, which ties most groups
+together, so the candidates of a large group grow with its members.
 
-Both readings look at a few neighbours only.  What they leave is searched in full:
+This looks at a few neighbours only.  What it leaves is searched in full:
 documents whose keys in some order start with the same ``RUN_DEPTH`` values form a
-run, and all pairs of a run that lie in different groups are compared.  A link of
-similarity s shares no run with probability ``(1 - s**RUN_DEPTH)**TREES``, 1e-5 at
-0.8.  The comparisons grow with the square of a run's groups, not of its documents.
+run, and the documents of all runs that hold several groups are joined on their
+rarest shingles.  A link of similarity s shares no run with probability
+``(1 - s**RUN_DEPTH)**TREES``, 1e-5 at 0.8; the join itself loses none.  Text that
+many documents share, such as a template, makes no candidates by itself.
 
 Documents with equal sets are one node from the start, so large groups of copies
 cost one row each.  The orders are range-partitioned with the document id as tie
@@ -27,7 +26,8 @@ border are compared in a second, small step.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ DEPTH = 12
 HASHES = TREES * DEPTH
 WINDOW = 12
 RUN_DEPTH = 3
-BLOCK = 2048  # longer runs are compared block by block, each pair of blocks by itself
+PARITY_WORDS = 8  # 64-bit words with the parities of a set's shingles over as many buckets as they have bits
 SHINGLE_BITS = np.uint64(12)  # a slice holds at most 2**12 texts; the other 52 bits tell shingles apart
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -85,8 +85,16 @@ def _fixed(rows: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
 
 
+def _parities(shingles: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Per set, whether each bucket holds an odd number of its shingles; sets differ in at least as many shingles as bits."""
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount(np.repeat(np.arange(len(counts)) * bits, counts) + (mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=len(counts) * bits) & 1
+    values = np.packbits(odd.astype(bool)).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * PARITY_WORDS, values)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """doc_id, set size, set identity and MinHash values of every document."""
+    """doc_id, set size, set identity, MinHash values and parities of every document."""
     for batch in batches:
         ids = batch.column(0)
         for first, bounds, shingles in shingle_sets(batch.column(1), size):
@@ -103,13 +111,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 sums[full, 0] = np.add.reduceat(mix(shingles), starts)
                 sums[full, 1] = np.bitwise_xor.reduceat(mix(shingles + np.uint64(99)), starts)
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(first, n), pa.array(counts, pa.int64()), _fixed(sums.view(np.uint8)), _fixed(mins.view(np.uint8))],
-                ["doc_id", "n_shingles", "set_key", "mins"],
+                [ids.slice(first, n), pa.array(counts, pa.int64()), _fixed(sums.view(np.uint8)), _fixed(mins.view(np.uint8)), _parities(shingles, counts)],
+                ["doc_id", "n_shingles", "set_key", "mins", "parity"],
             )
 
 
 def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and tree: the sort key, a one-bit sketch of all values, and the document's group."""
+    """One row per document and tree: the sort key, and a one-bit sketch of all values."""
     for batch in batches:
         n = batch.num_rows
         if not n:
@@ -120,7 +128,7 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in range(TREES):
             key = np.ascontiguousarray(low[:, t * DEPTH : (t + 1) * DEPTH]).view(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, t, np.int32)), _fixed(key), sketch, batch.column(0), batch.column(2)], ["tree", "key", "sketch", "doc_id", "home"]
+                [pa.array(np.full(n, t, np.int32)), _fixed(key), sketch, batch.column(0)], ["tree", "key", "sketch", "doc_id"]
             )
 
 
@@ -143,12 +151,11 @@ def agreement_bounds(similarity: float) -> tuple[float, float]:
     return HASHES * p - spread(p), HASHES * high
 
 
-def _neighbours(trees: np.ndarray, sketches: np.ndarray, ids: np.ndarray, homes: np.ndarray, new_from: int, bounds: tuple[float, float], best: bool):
-    """Candidate pairs of different groups in one ordered run, whose later row is at ``new_from`` or beyond.
+def _neighbours(trees: np.ndarray, sketches: np.ndarray, ids: np.ndarray, new_from: int, bounds: tuple[float, float]) -> Iterator[pa.RecordBatch]:
+    """The closest neighbour of each row at ``new_from`` or beyond in one ordered run.
 
     Each row looks back over up to ``WINDOW`` neighbours, and no further than the
-    first that agrees so closely that it stands for those behind it.  With
-    ``best`` only the closest of these is its candidate.
+    first that agrees so closely that it stands for those behind it.
     """
     done = np.zeros(len(ids), bool)
     done[:new_from] = True
@@ -157,20 +164,15 @@ def _neighbours(trees: np.ndarray, sketches: np.ndarray, ids: np.ndarray, homes:
         later = np.flatnonzero(~done[k:]) + k
         later = later[trees[later] == trees[later - k]]
         agree = _agreement(sketches[later], sketches[later - k])
-        near = (agree >= bounds[0]) & (homes[later] != homes[later - k])
-        hit, close = later[near], agree[near]
-        if best:
-            better = close > closest[hit]
-            closest[hit[better]], back[hit[better]] = close[better], k
-        elif len(hit):
-            yield _close(ids[hit - k], ids[hit], close)
+        better = (agree >= bounds[0]) & (agree > closest[later])
+        closest[later[better]], back[later[better]] = agree[better], k
         done[later[agree >= bounds[1]]] = True
     hit = np.flatnonzero(back)
     if len(hit):
         yield _close(ids[hit - back[hit]], ids[hit], closest[hit])
 
 
-def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float], best: bool) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Iterator[pa.RecordBatch]:
     """Candidates within a sorted partition, then its first and last rows with ``edge`` set."""
     part = _partition_id()
     head, tail, seen = [], None, 0
@@ -178,14 +180,14 @@ def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float], best:
     def columns(batch):
         n = batch.num_rows
         sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(n, HASHES // 8)
-        return [np.asarray(batch.column(0)), sketches, np.asarray(batch.column(3)), np.asarray(batch.column(4))]
+        return [np.asarray(batch.column(0)), sketches, np.asarray(batch.column(3))]
 
     def rows(a, b, agree, edge=None):
         n = len(a)
         none = pa.nulls(n, pa.int64())
-        trees, places, sketches, homes = edge or (pa.nulls(n, pa.int32()), none, pa.nulls(n, pa.binary()), none)
-        columns = [a, b, agree, trees, pa.array(np.full(n, part, np.int64)), places, sketches, homes]
-        return pa.RecordBatch.from_arrays(columns, ["a", "b", "agree", "tree", "part", "place", "sketch", "home"])
+        trees, places, sketches = edge or (pa.nulls(n, pa.int32()), none, pa.nulls(n, pa.binary()))
+        columns = [a, b, agree, trees, pa.array(np.full(n, part, np.int64)), places, sketches]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "agree", "tree", "part", "place", "sketch"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -194,20 +196,20 @@ def _scan(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float], best:
         if seen < WINDOW:
             head.append((seen, [x[: WINDOW - seen] for x in now]))
         joined = now if tail is None else [np.concatenate([x, y]) for x, y in zip(tail, now)]
-        for pairs in _neighbours(*joined, len(joined[0]) - batch.num_rows, bounds, best):
+        for pairs in _neighbours(*joined, len(joined[0]) - batch.num_rows, bounds):
             yield rows(*pairs.columns)
         tail = [x[-WINDOW:] for x in joined]
         seen += batch.num_rows
     if tail is not None:
         ends = [(max(seen - WINDOW, 0), [x[-min(WINDOW, seen) :] for x in tail])]
         places = {}
-        for first, (trees, sketches, ids, homes) in head + ends:
+        for first, (trees, sketches, ids) in head + ends:
             for i in range(len(ids)):
-                places[first + i] = (trees[i], sketches[i].tobytes(), ids[i], homes[i])
+                places[first + i] = (trees[i], sketches[i].tobytes(), ids[i])
         at = sorted(places)
         ids = pa.array([places[i][2] for i in at], pa.int64())
-        trees, sketches, homes = (pa.array([places[i][c] for i in at], t) for c, t in ((0, pa.int32()), (1, pa.binary()), (3, pa.int64())))
-        edge = (trees, pa.array(at, pa.int64()), sketches, homes)
+        trees, sketches = (pa.array([places[i][c] for i in at], t) for c, t in ((0, pa.int32()), (1, pa.binary())))
+        edge = (trees, pa.array(at, pa.int64()), sketches)
         yield rows(ids, pa.nulls(len(at), pa.int64()), pa.nulls(len(at), pa.int32()), edge)
 
 
@@ -217,38 +219,24 @@ def _partition_id() -> int:
     return TaskContext.get().partitionId()
 
 
-def _border(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float], best: bool) -> Iterator[pa.RecordBatch]:
+def _border(batches: Iterator[pa.RecordBatch], bounds: tuple[float, float]) -> Iterator[pa.RecordBatch]:
     """Candidates among the partitions' first and last rows, in global order."""
     batches = [b for b in batches if b.num_rows]
     if batches:
         table = pa.Table.from_batches(batches).sort_by([("part", "ascending"), ("place", "ascending")])
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES // 8)
-        trees, ids, homes = (table[c].to_numpy() for c in ("tree", "a", "home"))
-        yield from _neighbours(trees, sketches, ids, homes, 0, bounds, best)
+        yield from _neighbours(table["tree"].to_numpy(), sketches, table["a"].to_numpy(), 0, bounds)
 
 
-def _run_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of different groups among all rows with the same ``cell``, which follow each other."""
-    tail = None
+def _items(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """One row per document and shingle: doc_id, home, set size, shingle."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, HASHES // 8)
-        rows = [np.asarray(batch.column(0)), np.asarray(batch.column(1)), sketches, np.asarray(batch.column(3)), np.asarray(batch.column(4))]
-        if tail is not None:
-            rows = [np.concatenate([x, y]) for x, y in zip(tail, rows)]
-        cells, sides, sketches, ids, homes = rows
-        later, k = np.arange(len(cells) - batch.num_rows, len(cells)), 1
-        while len(later):
-            later = later[later >= k]
-            later = later[cells[later] == cells[later - k]]
-            apart = later[(homes[later] != homes[later - k]) & (sides[later] != sides[later - k])]
-            agree = _agreement(sketches[apart], sketches[apart - k])
-            near = agree >= least
-            if near.any():
-                yield _close(ids[apart[near]], ids[apart[near] - k], agree[near])
-            k += 1
-        tail = [x[cells == cells[-1]] for x in rows]
+        ids, homes = np.asarray(batch.column(0)), np.asarray(batch.column(2))
+        for first, bounds, shingles in shingle_sets(batch.column(1), size):
+            counts = np.diff(bounds)
+            at = np.repeat(np.arange(first, first + len(counts)), counts)
+            columns = [ids[at], homes[at], np.repeat(counts, counts), shingles.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "home", "size", "shingle"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -272,34 +260,62 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(nodes: DataFrame, percent: int, best: bool, scratch: Scratch) -> DataFrame:
-    """``a, b, agree``: neighbours of different ``home`` in any order, or each node's best one per order."""
-    options = {"bounds": agreement_bounds(percent / 100), "best": best}
+def _candidates(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``a, b``: each node with its closest neighbour in every order."""
+    bounds = agreement_bounds(percent / 100)
     ordered = (
-        nodes.select("node", "mins", "home")
-        .mapInArrow(_tree_rows, "tree int, key binary, sketch binary, doc_id long, home long")
+        nodes.select("node", "mins")
+        .mapInArrow(_tree_rows, "tree int, key binary, sketch binary, doc_id long")
         .repartitionByRange("tree", "key", "doc_id")
         .sortWithinPartitions("tree", "key", "doc_id")
     )
-    found = ordered.mapInArrow(partial(_scan, **options), "a long, b long, agree int, tree int, part long, place long, sketch binary, home long")
+    found = ordered.mapInArrow(partial(_scan, bounds=bounds), "a long, b long, agree int, tree int, part long, place long, sketch binary")
     found = scratch.save(found, "neighbours")
-    borders = found.where("place IS NOT NULL").coalesce(1).mapInArrow(partial(_border, **options), "a long, b long, agree int")
-    pairs = found.where("place IS NULL").select("a", "b", "agree").union(borders).where("a != b")
-    return pairs.groupBy("a", "b").agg(F.max("agree").alias("agree"))
+    borders = found.where("place IS NOT NULL").coalesce(1).mapInArrow(partial(_border, bounds=bounds), "a long, b long, agree int").select("a", "b")
+    pairs = found.where("place IS NULL").select("a", "b").union(borders).where("a != b")
+    pairs = scratch.save(pairs.distinct(), "neighbours")
+    scratch.drop(found)
+    return pairs
 
 
-def _rest(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """``a, b``: all pairs of different ``home`` that share a run and agree closely enough."""
-    rows = nodes.select("node", "mins", "home").mapInArrow(_tree_rows, "tree int, key binary, sketch binary, doc_id long, home long")
-    rows = scratch.save(rows.select(F.xxhash64("tree", F.substring("key", 1, 2 * RUN_DEPTH)).alias("run"), "sketch", "doc_id", "home"), "runs")
-    runs = rows.groupBy("run").agg(F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")).where("low != high")
-    rows = rows.join(runs.select("run", F.ceil(F.col("n") / BLOCK).alias("blocks")), "run")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cell = F.xxhash64("run", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
-    side = F.when(F.col("block") == F.col("other"), F.col("doc_id")).otherwise(F.col("block")).alias("side")
-    cells = rows.select(cell, side, "sketch", "doc_id", "home").repartition("cell").sortWithinPartitions("cell")
-    least = agreement_bounds(percent / 100)[0]
-    return cells.mapInArrow(partial(_run_pairs, least=least), "a long, b long, agree int").select("a", "b").distinct()
+def _unsettled(nodes: DataFrame) -> DataFrame:
+    """``node, home`` of the nodes that share a run with a node of another ``home``."""
+    values = [F.substring("mins", 1 + 4 * DEPTH * t, 4 * RUN_DEPTH) for t in range(TREES)]
+    rows = nodes.select("node", "home", F.explode(F.array(*(F.xxhash64(F.lit(t), v) for t, v in enumerate(values)))).alias("run"))
+    mixed = rows.groupBy("run").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low != high")
+    return rows.join(mixed.select("run"), "run", "left_semi").select("node", "home").distinct()
+
+
+def _rest(nodes: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """``a, b``: every pair of unsettled nodes of different ``home`` that can be similar enough.
+
+    Shingles that stand in one home only come first in each set, the others follow
+    from rare to common.  Linked sets then share a shingle near the front of both,
+    and the places of their first shared shingle bound how many more they share.  So
+    do the parities of both sets, which tell most pairs just below the limit apart.
+    """
+    open_nodes = scratch.save(_unsettled(nodes), "unsettled")
+    items = texts.join(open_nodes.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "text", "home").mapInArrow(partial(_items, size=size), "node long, home long, size long, shingle long")
+    items = scratch.save(items, "shingles")
+    shared = items.groupBy("shingle").agg(F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")).where("low != high")
+    sets = items.join(shared.select("shingle", "n"), "shingle").groupBy("node", "home", "size")
+    sets = sets.agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("common"))
+    front = F.floor(F.col("size") * (100 - percent) / 100) + 1 - F.col("size") + F.size("common")
+    sets = sets.where(front > 0).select("node", "home", "size", F.size("common").alias("left"), F.posexplode(F.slice("common", 1, front.cast("int"))).alias("place", "item"))
+    fronts = sets.select("item.shingle", "node", "home", "size", (F.col("left") - F.col("place")).alias("left"))
+    fronts = scratch.save(fronts.join(nodes.select("node", "parity"), "node"), "fronts")
+    scratch.drop(items)
+
+    # The largest home of a shingle is compared with the other homes only, never with itself.
+    homes = fronts.groupBy("shingle", "home").agg(F.count("*").alias("n")).groupBy("shingle")
+    homes = homes.agg(F.max_by("home", F.struct("n", "home")).alias("largest"), F.count("*").alias("homes")).where("homes > 1")
+    x = fronts.join(homes, "shingle").where("home != largest").drop("homes").alias("x")
+    first = (F.col("y.home") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node"))
+    total = F.col("x.size") + F.col("y.size")
+    apart = reduce(add, (F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)))
+    enough = F.least(F.least("x.left", "y.left") * 2, total - apart) * (100 + percent) >= 2 * percent * total
+    pairs = x.join(fronts.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.home") != F.col("y.home")) & first & enough)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
@@ -309,7 +325,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scra
     sets = scratch.save(sets.groupBy("doc_id", F.xxhash64("shingles")).agg(F.first("shingles").alias("shingles")), "sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
+    links = both.select("a", "b", "x", "y").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
+    links = scratch.save(links, "confirmed")
+    scratch.drop(sets)
+    return links
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -326,26 +345,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    signed = texts.mapInArrow(partial(_signatures, size=shingle_words), "doc_id long, n_shingles long, set_key binary, mins binary")
+    signed = texts.mapInArrow(partial(_signatures, size=shingle_words), "doc_id long, n_shingles long, set_key binary, mins binary, parity array<long>")
     signed = scratch.save(signed, "signatures")
-    nodes = signed.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("mins").alias("mins"))
+    nodes = signed.where("n_shingles > 0").groupBy("set_key", "n_shingles")
+    nodes = nodes.agg(F.min("doc_id").alias("node"), F.first("mins").alias("mins"), F.first("parity").alias("parity"))
     nodes = scratch.save(nodes, "nodes")
 
-    pairs = scratch.save(_candidates(nodes.withColumn("home", F.col("node")), percent, True, scratch), "candidates")
-    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
-    best = best.union(pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a")).select("a", "b")).distinct()
-    best = scratch.save(best, "best")
-    groups = scratch.save(connected_components(_confirmed(best, texts, shingle_words, percent, scratch), scratch), "groups")
-
-    homes = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("home", F.coalesce("component_id", "node"))
-    more = _candidates(homes, percent, False, scratch).select("a", "b").join(best, ["a", "b"], "left_anti")
-    more = scratch.save(more, "candidates")
-    links = _confirmed(more, texts, shingle_words, percent, scratch)
-    groups = scratch.save(connected_components(links.union(groups.select("id", "component_id")), scratch), "groups")
+    links = _confirmed(_candidates(nodes, percent, scratch), texts, shingle_words, percent, scratch)
+    groups = scratch.save(connected_components(links, scratch), "groups")
 
     homes = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("home", F.coalesce("component_id", "node"))
-    rest = _rest(homes, percent, scratch).join(best.union(more), ["a", "b"], "left_anti")
-    links = _confirmed(scratch.save(rest, "candidates"), texts, shingle_words, percent, scratch)
+    rest = scratch.save(_rest(homes, texts, shingle_words, percent, scratch), "candidates")
+    links = _confirmed(rest, texts, shingle_words, percent, scratch)
     groups = connected_components(links.union(groups.select("id", "component_id")), scratch)
 
     node_groups = nodes.select("set_key", "n_shingles", "node").join(groups.withColumnRenamed("id", "node"), "node", "left")
