@@ -278,23 +278,29 @@ def _candidates(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     return pairs
 
 
-def _unsettled(nodes: DataFrame) -> DataFrame:
-    """``node, home`` of the nodes that share a run with a node of another ``home``."""
+def _runs(nodes: DataFrame) -> DataFrame:
+    """``run, node`` for every run of at least two nodes."""
     values = [F.substring("mins", 1 + 4 * DEPTH * t, 4 * RUN_DEPTH) for t in range(TREES)]
-    rows = nodes.select("node", "home", F.explode(F.array(*(F.xxhash64(F.lit(t), v) for t, v in enumerate(values)))).alias("run"))
+    rows = nodes.select("node", F.explode(F.array(*(F.xxhash64(F.lit(t), v) for t, v in enumerate(values)))).alias("run"))
+    shared = rows.groupBy("run").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    return rows.join(shared.select("run"), "run", "left_semi").select("run", "node")
+
+
+def _unsettled(runs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, home`` of the nodes that share a run with a node of another group."""
+    rows = runs.join(groups.withColumnRenamed("id", "node"), "node", "left").select("run", "node", F.coalesce("component_id", "node").alias("home"))
     mixed = rows.groupBy("run").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low != high")
     return rows.join(mixed.select("run"), "run", "left_semi").select("node", "home").distinct()
 
 
-def _rest(nodes: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
-    """``a, b``: every pair of unsettled nodes of different ``home`` that can be similar enough.
+def _rest(open_nodes: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """``a, b``: every pair of ``open_nodes`` of different ``home`` that can be similar enough.
 
     Shingles that stand in one home only come first in each set, the others follow
     from rare to common.  Linked sets then share a shingle near the front of both,
     and the places of their first shared shingle bound how many more they share.  So
     do the parities of both sets, which tell most pairs just below the limit apart.
     """
-    open_nodes = scratch.save(_unsettled(nodes), "unsettled")
     items = texts.join(open_nodes.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "text", "home").mapInArrow(partial(_items, size=size), "node long, home long, size long, shingle long")
     items = scratch.save(items, "shingles")
     shared = items.groupBy("shingle").agg(F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")).where("low != high")
@@ -351,11 +357,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = nodes.agg(F.min("doc_id").alias("node"), F.first("mins").alias("mins"), F.first("parity").alias("parity"))
     nodes = scratch.save(nodes, "nodes")
 
-    links = _confirmed(_candidates(nodes, percent, scratch), texts, shingle_words, percent, scratch)
+    near = _candidates(nodes, percent, scratch)
+    runs = scratch.save(_runs(nodes), "runs")
+    involved = near.select(F.explode(F.array("a", "b")).alias("doc_id")).union(runs.select("node")).distinct()
+    texts = scratch.save(texts.join(involved, "doc_id", "left_semi"), "texts")  # all later steps read these only
+
+    links = _confirmed(near, texts, shingle_words, percent, scratch)
     groups = scratch.save(connected_components(links, scratch), "groups")
 
-    homes = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("home", F.coalesce("component_id", "node"))
-    rest = scratch.save(_rest(homes, texts, shingle_words, percent, scratch), "candidates")
+    open_nodes = scratch.save(_unsettled(runs, groups), "unsettled")
+    rest = scratch.save(_rest(open_nodes, nodes, texts, shingle_words, percent, scratch), "candidates")
     links = _confirmed(rest, texts, shingle_words, percent, scratch)
     groups = connected_components(links.union(groups.select("id", "component_id")), scratch)
 
