@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from upkeep.operators import events as ev
 from upkeep.operators import trace as tr
 from upkeep.plans import jobs
+from upkeep.plans import stream_queries as sq
 from upkeep.sources.tables import table_path
 from upkeep.sources.text import export_trace_files, read_exported_trace
 from upkeep.streaming import jobs as sj
@@ -143,3 +147,38 @@ def test_export_round_trip_and_incremental_ingest(spark, data_root):
     quarantined = spark.read.parquet(base + "/quarantine")
     qcols = ["source_table", "trace_file", "line_no", "reason", "value"]
     assert_same_rows(rows(quarantined, qcols), rows(tr.quarantine_lines(lines), qcols))
+
+
+def write_small_files(folder, n=8):
+    """Trace and event tables of ``n`` files, each with one up interval of 10 seconds and one down event."""
+    logged = dt.datetime(1970, 1, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(n):
+        start = 100.0 * i
+        events = [dict(event_id=2 * i + kind, node_id=7, event_type=kind, start_s=start, end_s=start + 10, logged_at=logged) for kind in (0, 1)]
+        tables = {"node_events": pa.Table.from_pylist(events).cast(pa.schema([
+            ("event_id", pa.int64()), ("node_id", pa.int64()), ("event_type", pa.int32()),
+            ("start_s", pa.float64()), ("end_s", pa.float64()), ("logged_at", pa.timestamp("us", "UTC")),
+        ]))}
+        for name, machine in (("trace_lines", "7"), ("host_trace_lines", "desk")):
+            tables[name] = pa.table({"value": [f"{i} {machine} 1 {start} {start + 10}"]})
+        for name, table in tables.items():
+            os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
+            pq.write_table(table, f"{folder}/{name}.parquet/part-{i}.parquet")
+
+
+FIRST_HOUR = dt.datetime(1970, 1, 1)
+
+
+@pytest.mark.parametrize(
+    "query, columns, expected",
+    [
+        (sq.availability_stream_query, ["machine", "total_uptime_s", "active_days"], [("7", 80, 1), ("desk", 80, 1)]),
+    ],
+)
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, query, columns, expected):
+    write_small_files(tmp_path)
+    monkeypatch.setattr(sq, "_paths", lambda *_: (f"{tmp_path}/result", f"{tmp_path}/checkpoint"))
+    out = query(spark, str(tmp_path))
+    assert_same_rows(rows(out, columns), expected)
+    # One batch for the files, and with windows others that only move the watermark.
+    assert len([f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()]) <= 4

@@ -15,14 +15,14 @@ from ..sources.tables import table_path
 from ..streaming import jobs as sj
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A Parquet table read as a file stream with the schema of its current files."""
+def stream_table(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = sj.BATCH_BYTES) -> DataFrame:
+    """A Parquet table read as a file stream with the schema of its current files, ``batch_bytes`` at a time."""
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     # A glob matching the table's path: the file source then accepts a table
     # stored as one file as well as a folder of part files.
     glob = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(glob)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(glob)
 
 
 def _trace_stream(spark, tables_dir, tables):

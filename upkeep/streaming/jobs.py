@@ -30,6 +30,9 @@ from ..operators.trace import lenient_up_lines, quarantine_lines, strict_up_inte
 from ..sources.text import EXPORTED_SCHEMA, numbered_exported_lines, path_exists
 from ..sources.keyed_table import KeyedTable, merge_batches
 
+# Size of the files in one micro-batch.  Every batch also commits all state and updates the
+# result table, so small files share one.
+BATCH_BYTES = 512 << 20
 WINDOW_S = 3600
 ALLOWED_LATENESS_S = 86400
 # How long to wait for rows of a window when they may arrive in any order: until the input is declared complete.
