@@ -175,6 +175,7 @@ FIRST_HOUR = dt.datetime(1970, 1, 1)
         (sq.availability_stream_query, ["machine", "total_uptime_s", "active_days"], [("7", 80, 1), ("desk", 80, 1)]),
         (sq.flapping_alert_stream_query, ["node_id", "window_start", "down_events"], [(7, FIRST_HOUR, 8)]),
         (sq.uptime_stream_query, ["machine_id", "total_uptime_s"], [(7, 80)]),
+        (sq.windowed_uptime_stream_query, ["node_id", "window_start", "intervals", "uptime_s"], [(7, FIRST_HOUR, 8, 80.0)]),
     ],
 )
 def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, query, columns, expected):
