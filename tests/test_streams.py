@@ -16,7 +16,7 @@ from upkeep.operators import trace as tr
 from upkeep.plans import jobs
 from upkeep.plans import stream_queries as sq
 from upkeep.sources.tables import table_path
-from upkeep.sources.text import export_trace_files, read_exported_trace
+from upkeep.sources.text import export_trace_files, read_exported_trace, split_numbered
 from upkeep.streaming import jobs as sj
 
 from .compare import assert_same_rows
@@ -185,3 +185,12 @@ def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, query, columns,
     assert_same_rows(rows(out, columns), expected)
     # One batch for the files, and with windows others that only move the watermark.
     assert len([f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()]) <= 4
+
+
+def test_files_are_split_once_not_once_per_line(spark):
+    texts = {"a": "x\r\n\ny\n", "b": "", "c": "\n", "d": "z", "e": "u\n\n", "f": None}
+    lines = split_numbered(spark.createDataFrame(list(texts.items()), "trace_file string, value string"))
+    expected = [("a", 1, "x\r"), ("a", 2, ""), ("a", 3, "y"), ("c", 1, ""), ("d", 1, "z"), ("e", 1, "u"), ("e", 2, "")]
+    assert_same_rows(rows(lines, ["trace_file", "line_no", "value"]), expected)
+    per_line = lines._jdf.queryExecution().optimizedPlan().toString().split("Generate ")[0]
+    assert "split(" not in per_line

@@ -41,19 +41,12 @@ def split_numbered(files: DataFrame, file_col="trace_file", keep=()) -> DataFram
     Lines end at LF only, so a carriage return before the LF stays part of the
     line; the empty text after a final LF is not a line.
     """
-    n = F.size(F.split(F.col("value"), "\n", -1))
-    parts = files.select(
-        *keep,
-        file_col,
-        n.alias("_n"),
-        F.col("value").endswith("\n").alias("_lf"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-    )
-    keep_line = ~(F.col("_lf") & (F.col("pos") == F.col("_n") - 1))
-    keep_line = keep_line & ~((F.col("_n") == 1) & (F.col("line") == ""))
-    return parts.where(keep_line).select(
-        *keep, file_col, (F.col("pos") + 1).cast("long").alias("line_no"), F.col("line").alias("value")
-    )
+    value = F.col("value")
+    text = F.when(value.endswith("\n"), F.left(value, F.length(value) - 1)).otherwise(value)
+    # Only the lines leave the generator: what is computed beside it would run for every line over the whole file.
+    lines = F.posexplode(F.when(value != "", F.split(text, "\n", -1))).alias("pos", "line")
+    parts = files.select(*keep, file_col, lines)
+    return parts.select(*keep, file_col, (F.col("pos") + 1).cast("long").alias("line_no"), F.col("line").alias("value"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

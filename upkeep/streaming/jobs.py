@@ -165,21 +165,19 @@ def incremental_trace_ingest(
     target: str,
     quarantine: str,
     checkpoint: str,
-    max_files_per_batch: int = 16,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest delivered trace files into the typed event table, exactly once per file.
 
-    ``landing`` holds files laid out as ``source_table=<t>/trace_file=<f>/``.
+    ``landing`` holds files laid out as ``source_table=<t>/trace_file=<f>/``.  A batch
+    takes ``BATCH_BYTES`` of them, or at most ``max_files_per_batch`` files if given.
     Each file is read whole (one trace file per row) and split into numbered
     lines.  Committed files are recorded in the checkpoint; rows go to
     ``target`` and bad lines to ``quarantine`` through the file sink, whose
     commit log makes every batch exactly-once.
     """
-    files = (
-        spark.readStream.schema(EXPORTED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        .text(landing, wholetext=True)
-    )
+    size = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    files = spark.readStream.schema(EXPORTED_SCHEMA).options(**size).text(landing, wholetext=True)
     lines = numbered_exported_lines(files)
     rows = trace_ingest(lines)
     _run(rows.writeStream.format("parquet").option("path", target), checkpoint + "/rows")
