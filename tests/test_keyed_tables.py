@@ -1,12 +1,14 @@
 """Stored tables with one row per key, windows written once, and the unified archive; all rows are made up."""
 
 import datetime as dt
+import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from upkeep.operators import events as ev
+from upkeep.plans import event_queries as eq
 from upkeep.plans.jobs import total_uptime_job, unified_archive_job
 from upkeep.sources.keyed_table import KeyedTable
 from upkeep.streaming import jobs as sj
@@ -151,3 +153,13 @@ def test_patterns_skip_hidden_folders(spark, tmp_path):
     assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["7\t20"]
     with pytest.raises(FileNotFoundError):
         total_uptime_job(spark, str(tmp_path / "in" / "_*"), str(tmp_path / "none"), 1)
+
+
+def test_event_table_gets_more_buckets_for_more_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(eq, "BUCKET_ROWS", 10, raising=False)
+    monkeypatch.setattr(eq, "work_path", lambda *_: f"{tmp_path}/table")
+    events = spark.createDataFrame([(i, 1, 1, None, 1, 0.0, 1.0, None, AT) for i in range(400)], EVENT)
+    events.write.parquet(f"{tmp_path}/node_events.parquet")
+    spark.createDataFrame([], CORRECTION).write.parquet(f"{tmp_path}/event_corrections.parquet")
+    assert eq.apply_event_corrections_query(spark, str(tmp_path)).count() == 400
+    assert json.loads(next((tmp_path / "table" / "versions").glob("0*")).read_text())["buckets"] == 40

@@ -100,7 +100,7 @@ class KeyedTable:
             last = F.max_by(F.struct(*values), F.struct(*self.order, "_new")).alias("_row")
             merged = both.groupBy("bucket", *self.keys).agg(last).select("bucket", *self.keys, "_row.*")
             folder = f"{version:012d}-{uuid.uuid4().hex[:8]}"
-            merged.repartition(n, "bucket").select(*self.schema.names, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
+            merged.repartitionById(n, F.col("bucket")).select(*self.schema.names, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
         finally:
             changes.unpersist()
         now = {str(b): f"{folder}/bucket={b}" for b in touched}
