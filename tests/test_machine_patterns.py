@@ -2,11 +2,13 @@
 
 import datetime as dt
 import math
+import tracemalloc
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,3 +243,14 @@ def test_forecast_beats_last_week(spark):
     error = found.agg(*[F.avg(F.abs(F.col(c) - F.col("actual_share"))) for c in ("predicted_share", "last_week_share")]).first()
     assert error[0] < 0.85 * error[1]
     assert behavior.availability_forecast(daily.where("day < '2022-01-20'"), catalog).count() == 0
+
+
+def test_series_of_a_batch_are_unpacked_one_at_a_time():
+    steps = [{"hour": h, "step": 0.5} for h in range(500)]
+    batch = pa.RecordBatch.from_pylist([{"node_id": n, "steps": steps} for n in range(300)])
+    tracemalloc.start()
+    try:
+        assert sum(len(r["steps"]) for r in series.one_by_one(batch)) == 300 * 500
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    finally:
+        tracemalloc.stop()

@@ -44,6 +44,11 @@ def hourly_steps(merged: DataFrame, keys=("node_id",)) -> DataFrame:
     return hours.groupBy(*keys).agg(F.min("s").alias("first_s"), F.max("e").alias("last_s"), F.collect_list(F.struct("hour", "step")).alias("steps"))
 
 
+def one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch as Python values, of which only one row's exist at a time."""
+    return (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))
+
+
 def hourly_uptime(steps: list[dict], first_hour: int, n: int) -> np.ndarray:
     """Uptime seconds of ``n`` hours from ``first_hour`` on, from the steps of :func:`hourly_steps`."""
     change = np.zeros(n + 2)
@@ -70,7 +75,7 @@ def machine_uptime_rhythm(merged: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for r in batch.to_pylist():
+            for r in one_by_one(batch):
                 first = (int(r["first_s"] // HOUR_S) - MONDAY_HOUR) // WEEK_HOURS
                 last = -int(-(r["last_s"] / HOUR_S - MONDAY_HOUR) // WEEK_HOURS)
                 weeks = max(last - first, 1)
@@ -123,7 +128,7 @@ def uptime_change_points(daily: DataFrame, penalty: float = 0.5) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for r in batch.to_pylist():
+            for r in one_by_one(batch):
                 day = np.array([d["day"] for d in r["days"]])
                 share = np.zeros(day.max() - day.min() + 1)
                 share[day - day.min()] = [d["uptime_s"] / SECONDS_PER_DAY for d in r["days"]]
