@@ -245,6 +245,14 @@ def test_forecast_beats_last_week(spark):
     assert behavior.availability_forecast(daily.where("day < '2022-01-20'"), catalog).count() == 0
 
 
+def test_only_pairs_that_share_enough_windows_are_compared(spark):
+    # Window 9 is an outage of all machines; 1 and 2 also share two others, 3 and 4 only one.
+    windows = {1: [1, 2, 9], 2: [1, 2, 9], 3: [5, 9], 4: [5, 9], 5: [9]}
+    failures = spark.createDataFrame([(1, m, w) for m, ws in windows.items() for w in ws], "platform_id int, node_id long, w long")
+    bounds = spark.createDataFrame([(1, 3, 0.01)], "platform_id int, least int, alpha double")
+    assert [tuple(r) for r in cofailures.frequent_pairs(failures, bounds).collect()] == [(1, 1, 2)]
+
+
 def test_series_of_a_batch_are_unpacked_one_at_a_time():
     steps = [{"hour": h, "step": 0.5} for h in range(500)]
     batch = pa.RecordBatch.from_pylist([{"node_id": n, "steps": steps} for n in range(300)])
