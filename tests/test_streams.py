@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from upkeep.functions.tokens import fields_single_separator
 from upkeep.operators import events as ev
 from upkeep.operators import trace as tr
 from upkeep.plans import jobs
@@ -194,3 +195,24 @@ def test_files_are_split_once_not_once_per_line(spark):
     assert_same_rows(rows(lines, ["trace_file", "line_no", "value"]), expected)
     per_line = lines._jdf.queryExecution().optimizedPlan().toString().split("Generate ")[0]
     assert "split(" not in per_line
+
+
+def test_uptime_stream_keeps_its_totals_only_in_the_table(spark, tmp_path):
+    write_small_files(tmp_path)
+    lines = spark.readStream.schema("value string").option("maxFilesPerTrigger", 3).parquet(f"{tmp_path}/trace_lines.parquet")
+    out = sj.uptime_stream(lines, f"{tmp_path}/result", f"{tmp_path}/checkpoint")
+    assert_same_rows(rows(out, ["machine_id", "total_uptime_s"]), [(7, 80)])
+    # The last batch runs again, as after a stop between the merge and its commit.
+    commits = tmp_path / "checkpoint" / "commits"
+    last = max(commits.glob("[0-9]*")).name
+    for name in (last, f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    out = sj.uptime_stream(lines, f"{tmp_path}/result", f"{tmp_path}/checkpoint")
+    assert_same_rows(rows(out, ["machine_id", "total_uptime_s"]), [(7, 80)])
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_every_whitespace_character_ends_a_field(spark):
+    texts = ["a b\tc\nd\x0be\ff\rg", " a  b \t\r\n", "", " \t", "a b c", None]
+    split = spark.createDataFrame([(t,) for t in texts], "value string").select(fields_single_separator("value").alias("t"))
+    assert [r.t for r in split.collect()] == [list("abcdefg"), ["", "a", "", "b"], [""], [""], ["a b c"], None]

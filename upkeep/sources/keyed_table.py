@@ -33,14 +33,15 @@ class KeyedTable:
     is largest by the ``order`` columns stays; between equal ones the change wins,
     so without ``order`` changes always replace rows.  ``removed`` names a boolean
     column of the schema that marks deleted keys: such rows are stored, so that an
-    older change cannot bring a key back, and left out when reading.
+    older change cannot bring a key back, and left out when reading.  ``added`` names
+    columns that a change adds to instead of replacing them.
 
     ``buckets`` holds for a new table; an existing one keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], order: tuple[str, ...] = (), removed: str | None = None, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], order: tuple[str, ...] = (), removed: str | None = None, buckets: int = BUCKETS, added: tuple[str, ...] = ()):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, list(keys)
-        self.order, self.removed, self.buckets = list(order), removed, buckets
+        self.order, self.removed, self.buckets, self.added = list(order), removed, buckets, list(added)
         self._own: dict[str, int | None] = {}
 
     def _versions(self) -> list[int]:
@@ -96,9 +97,10 @@ class KeyedTable:
                 return version
             old = self._read([before["folders"][str(b)] for b in sorted(touched) if str(b) in before["folders"]])
             both = old.select("*", bucket, F.lit(0).alias("_new")).unionByName(changes.withColumn("_new", F.lit(1)))
-            values = [c for c in self.schema.names if c not in self.keys]
-            last = F.max_by(F.struct(*values), F.struct(*self.order, "_new")).alias("_row")
-            merged = both.groupBy("bucket", *self.keys).agg(last).select("bucket", *self.keys, "_row.*")
+            replaced = [c for c in self.schema.names if c not in self.keys + self.added]
+            last = F.max_by(F.struct(*replaced, "_new"), F.struct(*self.order, "_new")).alias("_row")
+            sums = [F.sum(c).alias(c) for c in self.added]
+            merged = both.groupBy("bucket", *self.keys).agg(last, *sums).select("bucket", *self.keys, *self.added, "_row.*")
             folder = f"{version:012d}-{uuid.uuid4().hex[:8]}"
             merged.repartitionById(n, F.col("bucket")).select(*self.schema.names, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
         finally:

@@ -5,9 +5,10 @@ path, runs until the input available now is processed (``availableNow``) and
 returns the current result table.  State lives in the checkpoint, so a stopped
 run started again with the same paths resumes without loss or duplication.
 
-* :func:`uptime_stream` and :func:`availability_stream` keep running
-  per-machine aggregates of a text trace and merge the machines that changed
-  into a stored table with one row per machine.
+* :func:`uptime_stream` adds each batch's uptime per machine to a stored table
+  with one row per machine.
+* :func:`availability_stream` keeps running per-machine aggregates of a text trace
+  and merges the machines that changed into such a table.
 * :func:`node_state_stream` merges each machine's latest event into such a table.
 * :func:`windowed_uptime_stream` and :func:`flapping_alert_stream` aggregate
   typed events per machine and hourly window, and write each window once, when
@@ -50,12 +51,20 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def uptime_stream(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Running total uptime per numeric machine over a stream of trace lines (``value``)."""
+    """Running total uptime per numeric machine over a stream of trace lines (``value``).
+
+    The stored table is the stream's only state: each batch adds its totals to it once.
+    """
     iv = strict_up_intervals(lines)
     duration = F.col("end_s").cast("long") - F.col("start_s").cast("long")
-    agg = iv.groupBy("machine_id").agg(F.sum(duration).alias("total_uptime_s"))
-    table = KeyedTable(lines.sparkSession, target, agg.schema, ["machine_id"])
-    _run(agg.writeStream.outputMode("update").foreachBatch(merge_batches(table)), checkpoint)
+    out = iv.select("machine_id", duration.alias("total_uptime_s"))
+    table = KeyedTable(lines.sparkSession, target, out.schema, ["machine_id"], added=("total_uptime_s",))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("machine_id").agg(F.sum("total_uptime_s").alias("total_uptime_s"))
+        table.merge(totals, version=int(batch_id))
+
+    _run(out.writeStream.foreachBatch(add), checkpoint)
     return table.read()
 
 
