@@ -216,3 +216,13 @@ def test_every_whitespace_character_ends_a_field(spark):
     texts = ["a b\tc\nd\x0be\ff\rg", " a  b \t\r\n", "", " \t", "a b c", None]
     split = spark.createDataFrame([(t,) for t in texts], "value string").select(fields_single_separator("value").alias("t"))
     assert [r.t for r in split.collect()] == [list("abcdefg"), ["", "a", "", "b"], [""], [""], ["a b c"], None]
+
+
+@pytest.mark.parametrize("query, column", [(sq.flapping_alert_stream_query, "down_events")])
+def test_windowed_streams_keep_events_once(spark, tmp_path, monkeypatch, query, column):
+    write_small_files(tmp_path)
+    copied = tmp_path / "node_events.parquet" / "part-3.parquet"
+    copied.with_name("part-3-again.parquet").write_bytes(copied.read_bytes())
+    monkeypatch.setattr(sq, "_paths", lambda *_: (f"{tmp_path}/result", f"{tmp_path}/checkpoint"))
+    assert_same_rows(rows(query(spark, str(tmp_path)), ["node_id", "window_start", column]), [(7, FIRST_HOUR, 8)])
+    assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import seconds_to_timestamp
@@ -102,21 +102,25 @@ def _deadlines(spark: SparkSession, checkpoint: str, rows: list) -> str:
     return folder
 
 
-def _closed_windows(events: DataFrame, aggregates: list[Column], checkpoint: str, delay: str) -> DataFrame:
-    """Aggregates per machine and hourly window, each given once, when the watermark passes the window's deadline.
+def _closed_windows(events: DataFrame, checkpoint: str, delay: str) -> DataFrame:
+    """The events of each machine and hourly window, given once, when the watermark passes the window's deadline.
 
-    Copies of an event count once.  Rows logged after the deadline, a day after the
-    window's end, are left out.
+    Columns: node_id, window_start and ``found``, an array of event_id and length_s in
+    which copies of an event count once.  Rows logged after the deadline, a day after
+    the window's end, are left out.  The arrays are all that the stream keeps: telling
+    copies apart in a step of its own would keep every event a second time.
     """
     w = F.floor(F.col("start_s") / WINDOW_S) * WINDOW_S
     df = events.withColumn("_w", w).withColumn("deadline", seconds_to_timestamp(w + WINDOW_S + ALLOWED_LATENESS_S))
-    df = df.where(F.col("logged_at") <= F.col("deadline"))
+    df = df.where(F.col("logged_at") <= F.col("deadline")).where("node_id IS NOT NULL")
+    df = df.select("node_id", "_w", "deadline", "event_id", (F.col("end_s") - F.col("start_s")).alias("length_s"))
     spark = events.sparkSession
     end = spark.readStream.schema("deadline timestamp").parquet(_deadlines(spark, checkpoint, []))
-    df = df.unionByName(end, allowMissingColumns=True)
-    df = df.withWatermark("deadline", delay).dropDuplicates(["event_id", "deadline"])
-    agg = df.groupBy("node_id", "_w", "deadline").agg(*aggregates)
-    return agg.where("node_id IS NOT NULL").withColumn("window_start", seconds_to_timestamp(F.col("_w"))).drop("_w", "deadline")
+    df = df.unionByName(end, allowMissingColumns=True).withWatermark("deadline", delay)
+    event = F.when(F.col("node_id").isNotNull(), F.struct("event_id", "length_s"))
+    found = df.groupBy("node_id", "_w", "deadline").agg(F.collect_set(event).alias("found"))
+    # A filter on node_id would be applied before the watermark and hide the end of the input from it.
+    return found.where(F.size("found") > 0).select("node_id", seconds_to_timestamp("_w").alias("window_start"), "found")
 
 
 def _append(out: DataFrame, target: str, checkpoint: str, complete: bool) -> DataFrame:
@@ -139,9 +143,10 @@ def windowed_uptime_stream(events: DataFrame, target: str, checkpoint: str, dela
     follow.  Runs before the last set ``complete=False``.
     """
     up = events.where((F.col("event_type") == 1) & F.col("end_s").isNotNull() & (F.col("end_s") >= F.col("start_s")))
-    aggregates = [F.count(F.lit(1)).alias("intervals"), F.sum(F.col("end_s") - F.col("start_s")).alias("uptime_s")]
-    out = _closed_windows(up, aggregates, checkpoint, delay)
-    return _append(out.select("node_id", "window_start", "intervals", "uptime_s"), target, checkpoint, complete)
+    out = _closed_windows(up, checkpoint, delay)
+    uptime = F.aggregate("found", F.lit(0.0), lambda total, event: total + event.length_s)
+    out = out.select("node_id", "window_start", F.size("found").cast("long").alias("intervals"), uptime.alias("uptime_s"))
+    return _append(out, target, checkpoint, complete)
 
 
 def flapping_alert_stream(events: DataFrame, target: str, checkpoint: str, threshold: int = 5, delay: str = ANY_ORDER, complete: bool = True) -> DataFrame:
@@ -149,9 +154,9 @@ def flapping_alert_stream(events: DataFrame, target: str, checkpoint: str, thres
 
     ``delay`` and ``complete`` are those of :func:`windowed_uptime_stream`.
     """
-    out = _closed_windows(events.where(F.col("event_type") == 0), [F.count(F.lit(1)).alias("down_events")], checkpoint, delay)
-    out = out.where(F.col("down_events") >= threshold)
-    return _append(out.select("node_id", "window_start", "down_events"), target, checkpoint, complete)
+    out = _closed_windows(events.where(F.col("event_type") == 0), checkpoint, delay)
+    out = out.select("node_id", "window_start", F.size("found").cast("long").alias("down_events"))
+    return _append(out.where(F.col("down_events") >= threshold), target, checkpoint, complete)
 
 
 def node_state_stream(events: DataFrame, target: str, checkpoint: str) -> DataFrame:
