@@ -218,7 +218,7 @@ def test_every_whitespace_character_ends_a_field(spark):
     assert [r.t for r in split.collect()] == [list("abcdefg"), ["", "a", "", "b"], [""], [""], ["a b c"], None]
 
 
-@pytest.mark.parametrize("query, column", [(sq.flapping_alert_stream_query, "down_events")])
+@pytest.mark.parametrize("query, column", [(sq.flapping_alert_stream_query, "down_events"), (sq.windowed_uptime_stream_query, "intervals")])
 def test_windowed_streams_keep_events_once(spark, tmp_path, monkeypatch, query, column):
     write_small_files(tmp_path)
     copied = tmp_path / "node_events.parquet" / "part-3.parquet"
