@@ -226,3 +226,24 @@ def test_windowed_streams_keep_events_once(spark, tmp_path, monkeypatch, query,
     monkeypatch.setattr(sq, "_paths", lambda *_: (f"{tmp_path}/result", f"{tmp_path}/checkpoint"))
     assert_same_rows(rows(query(spark, str(tmp_path)), ["node_id", "window_start", column]), [(7, FIRST_HOUR, 8)])
     assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]
+
+
+def test_windows_of_a_machine_share_a_state_entry(spark, tmp_path):
+    logged = dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
+    schema = "event_id long, node_id long, event_type int, start_s double, end_s double, logged_at timestamp"
+    spark.createDataFrame([(i, 7, 1, 3600.0 * i, 3600.0 * i + 10, logged) for i in range(5)], schema).write.parquet(f"{tmp_path}/in")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        found = []
+        for complete in (False, True):
+            stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+            found.append(sj.windowed_uptime_stream(stream, f"{tmp_path}/result", f"{tmp_path}/checkpoint", complete=complete).count())
+            if not complete:
+                assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 1
+        assert found == [0, 5]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    state = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(state) == 2 * spark.sparkContext.defaultParallelism

@@ -38,6 +38,8 @@ WINDOW_S = 3600
 ALLOWED_LATENESS_S = 86400
 # How long to wait for rows of a window when they may arrive in any order: until the input is declared complete.
 ANY_ORDER = "36500 days"
+# Windows of a machine that are kept and closed together then: few enough events to rewrite when one is added.
+SPAN_S = 28 * 86400
 # When rows arrive in logged_at order, a window's deadline is at most 25 hours after any earlier row's.
 LOGGED_ORDER = "26 hours"
 END_OF_INPUT = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
@@ -50,6 +52,21 @@ def _run(query_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _run_windows(query_writer, spark: SparkSession, checkpoint: str) -> None:
+    """Run with about two state partitions for each core, if the session has more shuffle partitions.
+
+    Every batch loads and commits every partition, and Spark never joins small ones
+    of a state.  A checkpoint keeps the number that it began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(previous), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        _run(query_writer, checkpoint)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def uptime_stream(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Running total uptime per numeric machine over a stream of trace lines (``value``).
 
@@ -105,32 +122,42 @@ def _deadlines(spark: SparkSession, checkpoint: str, rows: list) -> str:
 def _closed_windows(events: DataFrame, checkpoint: str, delay: str) -> DataFrame:
     """The events of each machine and hourly window, given once, when the watermark passes the window's deadline.
 
-    Columns: node_id, window_start and ``found``, an array of event_id and length_s in
-    which copies of an event count once.  Rows logged after the deadline, a day after
-    the window's end, are left out.  The arrays are all that the stream keeps: telling
-    copies apart in a step of its own would keep every event a second time.
+    Columns: node_id, window_start and ``found``, an array of events with their length_s
+    in which copies of an event count once.  Rows logged after the deadline, a day after
+    the window's end, are left out.
+
+    The stream keeps one array of events for each machine and span of time, and nothing
+    else: telling copies apart in a step of its own would keep every event a second time.
+    A span is one window, or ``SPAN_S`` when no window can close before the input is
+    complete: most windows have one event, and an entry for each would cost more to
+    load and commit than the events do.
     """
+    span = SPAN_S if delay == ANY_ORDER else WINDOW_S
     w = F.floor(F.col("start_s") / WINDOW_S) * WINDOW_S
     df = events.withColumn("_w", w).withColumn("deadline", seconds_to_timestamp(w + WINDOW_S + ALLOWED_LATENESS_S))
     df = df.where(F.col("logged_at") <= F.col("deadline")).where("node_id IS NOT NULL")
-    df = df.select("node_id", "_w", "deadline", "event_id", (F.col("end_s") - F.col("start_s")).alias("length_s"))
+    first = F.floor(F.col("_w") / span) * span
+    df = df.select(
+        "node_id", "_w", seconds_to_timestamp(first + span + ALLOWED_LATENESS_S).alias("deadline"), "event_id", (F.col("end_s") - F.col("start_s")).alias("length_s")
+    )
     spark = events.sparkSession
     end = spark.readStream.schema("deadline timestamp").parquet(_deadlines(spark, checkpoint, []))
     df = df.unionByName(end, allowMissingColumns=True).withWatermark("deadline", delay)
-    event = F.when(F.col("node_id").isNotNull(), F.struct("event_id", "length_s"))
-    found = df.groupBy("node_id", "_w", "deadline").agg(F.collect_set(event).alias("found"))
+    event = F.when(F.col("node_id").isNotNull(), F.struct("event_id", "length_s", "_w"))
     # A filter on node_id would be applied before the watermark and hide the end of the input from it.
-    return found.where(F.size("found") > 0).select("node_id", seconds_to_timestamp("_w").alias("window_start"), "found")
+    found = df.groupBy("node_id", "deadline").agg(F.collect_set(event).alias("found"))
+    found = found.select("node_id", "found", F.explode(F.array_distinct("found._w")).alias("_w"))
+    return found.select("node_id", seconds_to_timestamp("_w").alias("window_start"), F.filter("found", lambda event: event._w == F.col("_w")).alias("found"))
 
 
 def _append(out: DataFrame, target: str, checkpoint: str, complete: bool) -> DataFrame:
     """Write the windows that are closed, and with ``complete`` then all others too."""
     spark = out.sparkSession
     writer = out.writeStream.outputMode("append").format("parquet").option("path", target)
-    _run(writer, checkpoint)
+    _run_windows(writer, spark, checkpoint)
     if complete:
         _deadlines(spark, checkpoint, [(END_OF_INPUT,)])
-        _run(writer, checkpoint)
+        _run_windows(writer, spark, checkpoint)
     return spark.read.schema(out.schema).parquet(target)
 
 
