@@ -45,9 +45,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``doc_id, lang, source``, the piece ``ids`` and the text ``decoded`` from them."""
+    """``doc_id, lang, source``, the piece ``ids`` and the text ``decoded`` from them.
+
+    The ids are stored before they are decoded: a task that did both would hold two
+    Python workers, each with a vocabulary of its own, and they stay for later stages.
+    """
     model = piece_model()
-    return piece_codec.decode(piece_codec.encode(docs, model, keep=("doc_id", "lang", "source")), model)
+    encoded = piece_codec.encode(docs, model, keep=("doc_id", "lang", "source"))
+    return piece_codec.decode(Scratch(spark, "encoding").save(encoded, "ids"), model)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from upkeep.llm import language_id, lattice_lm, line_runs, minhash_forest, mixing, piece_codec, projection_links, toxicity, url_filter, winnowing
 
 DOCS = "doc_id long, text string, component_id string"  # the last column clashes with a result's name
@@ -317,3 +318,10 @@ def test_trust_and_distrust_start_from_shares_of_judged_pages(spark):
         assert r.trust == pytest.approx(trust[r.host], abs=1e-3) and r.distrust == pytest.approx(distrust[r.host], abs=1e-3)
         if r.rule is None:
             assert r.verdict == ("block" if r.distrust > url_filter.MARGIN * r.trust else "allow")
+
+
+def test_encoding_stage_has_one_python_step_in_a_task(spark):
+    docs = spark.createDataFrame([(1, "en", "web", "two words"), (2, "en", "web", None)], "doc_id long, lang string, source string, text string")
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    assert [(r.doc_id, r.decoded) for r in encoded.orderBy("doc_id").collect()] == [(1, "two words"), (2, "")]
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
